@@ -251,10 +251,13 @@ _FACT_CTE_SQL = LANDED_CHANGES_CTE_SQL + """, o as (
 FCT_CDC_ORDERS_SQL = _FACT_CTE_SQL + "select * from fact"
 
 MART_REVENUE_BY_CHANNEL_SQL = _FACT_CTE_SQL + """
-select order_date, channel, count(*) as order_count,
-       cast(sum(cast(order_revenue as decimal(38,6))) as double) as total_revenue,
-       cast(round(sum(cast(order_revenue as decimal(38,6))) / count(*), 2) as double) as avg_order_value
-from fact where status = 'completed' group by order_date, channel
+select order_date, channel, order_count, cast(micros as double) / 1000000 as total_revenue,
+       -- half away from zero, in exact integer arithmetic on micro-units
+       cast(sign(micros) * ((2 * abs(micros) + 10000 * order_count) // (20000 * order_count))
+            as double) / 100 as avg_order_value
+from (select order_date, channel, count(*) as order_count,
+             cast(sum(cast(order_revenue as decimal(38,6))) * 1000000 as hugeint) as micros
+      from fact where status = 'completed' group by order_date, channel)
 """
 
 MART_CUSTOMERS_BY_REGION_SQL = _FACT_CTE_SQL + """
