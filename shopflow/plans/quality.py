@@ -380,3 +380,43 @@ select min(order_id) as keep_order_id, list(order_id order by order_id) as order
 from g group by customer_id, order_date, status, channel, promo_code, content
 having count(*) > 1
 """
+
+
+def expected_snapshot_grid(spark: SparkSession, root: str, start: str = "2024-01-01",
+                           end: str = "2025-12-31") -> DataFrame:
+    """Every Monday snapshot that should exist per product and warehouse while it is sold.
+
+    The grid is products × the (few) distinct warehouses, each expanded to the
+    Mondays of its selling window; the warehouse list is a small aggregate and
+    is broadcast.
+    """
+    products = read_table(spark, root, "products").select("product_id", "launch_date",
+                                                          "discontinued_date")
+    inv = read_table(spark, root, "inventory_snapshots")
+    warehouses = inv.select("warehouse").distinct()
+    w0, w1 = F.lit(start).cast("date"), F.lit(end).cast("date")
+    lo = F.greatest(F.col("launch_date"), w0)
+    first_monday = F.next_day(F.date_sub(lo, 1), "Mon")
+    hi = F.least(F.coalesce(F.col("discontinued_date"), w1), w1)
+    mondays = F.when(first_monday <= hi, F.sequence(first_monday, hi, F.expr("interval 7 days"))) \
+        .otherwise(F.array().cast("array<date>"))
+    grid = products.crossJoin(F.broadcast(warehouses)).select(
+        "product_id", "warehouse", F.explode(mondays).alias("snapshot_date"))
+    present = (inv.select("product_id", "warehouse", "snapshot_date").distinct()
+               .withColumn("_p", F.lit(True)))
+    return (grid.join(present, ["product_id", "warehouse", "snapshot_date"], "left")
+            .select("product_id", "warehouse", "snapshot_date",
+                    F.coalesce("_p", F.lit(False)).alias("present")))
+
+
+EXPECTED_SNAPSHOT_GRID_SQL = """
+with w as (select distinct warehouse from inventory_snapshots),
+     g as (select p.product_id, w.warehouse,
+                  unnest(generate_series(date '2024-01-01', date '2025-12-31', interval 7 day))::date as d,
+                  p.launch_date, p.discontinued_date
+           from products p, w)
+select g.product_id, g.warehouse, g.d as snapshot_date,
+       exists (select 1 from inventory_snapshots s where s.product_id = g.product_id
+               and s.warehouse = g.warehouse and s.snapshot_date = g.d) as present
+from g where g.launch_date <= g.d and (g.discontinued_date is null or g.d <= g.discontinued_date)
+"""
