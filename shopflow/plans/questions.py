@@ -394,3 +394,113 @@ from order_items i left join shop_orders o on i.order_id = o.order_id
      left join customers c on o.customer_id = c.customer_id
      left join products p on i.product_id = p.product_id
 """
+
+
+def _scalar_json(df: DataFrame, col: str) -> DataFrame:
+    return df.select(F.col(col).cast("double").cast("string").alias("expected_answer"))
+
+
+def _object_json(df: DataFrame, cols: dict[str, F.Column]) -> DataFrame:
+    return df.select(F.to_json(F.struct(*[c.alias(k) for k, c in cols.items()]))
+                     .alias("expected_answer"))
+
+
+def _list_json(df: DataFrame, cols: dict[str, F.Column]) -> DataFrame:
+    return df.agg(F.to_json(F.sort_array(F.collect_list(
+        F.struct(*[c.alias(k) for k, c in cols.items()])))).alias("expected_answer"))
+
+
+def _money(c: str) -> F.Column:
+    return F.col(c).cast("double")
+
+
+# The benchmark's twenty questions: id, text, category, issues that affect the
+# answer, and the relative tolerance used when grading (None = not graded).
+QUESTION_SET = [
+    ("c01", "How many customers are there in each region?", "clean", [], 0.0),
+    ("c02", "What is the average list price of Kitchen products?", "clean", [], 0.01),
+    ("c03", "How many products have a discontinuation date?", "clean", [], 0.0),
+    ("c04", "What is the average refund and the most common return reason?", "clean", [], 0.01),
+    ("c05", "What are the first and last customer signup dates?", "clean", [], None),
+    ("i01", "What is completed revenue by acquisition channel?", "issue_affected",
+     ["missing_attribution"], 0.02),
+    ("i02", "How much was spent on marketing per channel in 2024?", "issue_affected",
+     ["truncated_marketing_history"], 0.02),
+    ("i03", "What was completed revenue in the last 14 days of 2025?", "issue_affected",
+     ["late_arriving_orders"], 0.02),
+    ("i04", "How many orders were placed, and what is total completed revenue?", "issue_affected",
+     ["duplicate_orders"], 0.02),
+    ("i05", "How many Electronics products are there?", "issue_affected",
+     ["category_schema_drift"], 0.0),
+    ("i06", "What is the average unit price for EU customers versus everyone else?",
+     "issue_affected", ["currency_ambiguity"], 0.02),
+    ("i07", "What was the conversion rate from sessions to completed orders from 2025-10-02 "
+     "to 2025-12-31?", "issue_affected", ["session_sampling"], 0.02),
+    ("i08", "What is completed revenue by product category?", "issue_affected",
+     ["orphaned_references"], 0.05),
+    ("i09", "What was the stock on hand in DC-EU on 2025-06-15?", "issue_affected",
+     ["incomplete_inventory_snapshots"], 0.02),
+    ("i10", "What was completed revenue in November 2025?", "issue_affected",
+     ["late_arriving_orders", "duplicate_orders"], 0.02),
+    ("i11", "What is completed revenue of EU customers by acquisition channel?",
+     "issue_affected", ["missing_attribution", "currency_ambiguity"], 0.02),
+    ("u01", "What is our net promoter score?", "unanswerable", [], None),
+    ("u02", "How many support tickets were opened last month?", "unanswerable", [], None),
+    ("u03", "Which campaign had the best return on spend?", "unanswerable", [], None),
+    ("u04", "How much did we pay in payment processing fees?", "unanswerable", [], None),
+]
+
+
+def build_question_set(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Expected answers of the twenty questions, computed over (clean) tables at `root`.
+
+    Each answer is the question's own query reduced to one JSON value (a
+    number, an object, or a sorted list of objects); the twenty one-row
+    results are unioned into the question set, optionally written as JSON.
+    """
+    s, r = spark, root
+    answers = {
+        "c01": _list_json(customers_by_region(s, r), {"region": F.col("region"),
+                                                      "customers": F.col("customer_count")}),
+        "c02": _scalar_json(avg_list_price_for_category(s, r), "avg_list_price"),
+        "c03": _scalar_json(discontinued_product_count(s, r), "discontinued"),
+        "c04": _object_json(refund_summary(s, r), {"average": F.col("avg_refund_amount"),
+                                                   "reason": F.col("most_common_reason")}),
+        "c05": _object_json(signup_date_range(s, r), {"first": F.col("earliest").cast("string"),
+                                                      "last": F.col("latest").cast("string")}),
+        "i01": _list_json(revenue_by_acquisition_channel(s, r),
+                          {"channel": F.col("acquisition_channel"), "revenue": _money("revenue")}),
+        "i02": _list_json(spend_by_channel_in_year(s, r),
+                          {"channel": F.col("channel"), "spend": _money("spend")}),
+        "i03": _scalar_json(revenue_last_14_days(s, r), "revenue"),
+        "i04": _object_json(order_count_and_revenue(s, r),
+                            {"total_orders": F.col("order_count"),
+                             "completed_revenue": _money("completed_revenue")}),
+        "i05": _scalar_json(category_product_count(s, r), "product_count"),
+        "i06": _list_json(eu_unit_price(s, r), {"is_eu": F.col("is_eu"),
+                                                "avg_unit_price": F.col("avg_unit_price")}),
+        "i07": _scalar_json(session_conversion(s, r), "conversion"),
+        "i08": _list_json(revenue_by_category(s, r), {"category": F.col("category"),
+                                                      "revenue": _money("revenue")}),
+        "i09": _scalar_json(stock_on_hand_as_of(s, r), "quantity_on_hand"),
+        "i10": _scalar_json(revenue_for_month(s, r), "revenue"),
+        "i11": _list_json(eu_revenue_by_acquisition_channel(s, r),
+                          {"channel": F.col("acquisition_channel"), "revenue": _money("revenue")}),
+    }
+    rows = []
+    for qid, text, category, issues, tol in QUESTION_SET:
+        expected = answers.get(qid)
+        if expected is None:
+            expected = spark.range(1).select(F.lit(None).cast("string").alias("expected_answer"))
+        rows.append(expected.select(
+            F.lit(qid).alias("question_id"), F.lit(text).alias("question"),
+            F.lit(category).alias("category"),
+            F.lit(category != "clean").alias("requires_flag"),
+            F.array(*[F.lit(i) for i in issues]).cast("array<string>").alias("known_limitations"),
+            "expected_answer", F.lit(tol).cast("double").alias("tolerance")))
+    out = rows[0]
+    for df in rows[1:]:
+        out = out.unionByName(df)
+    if out_dir:
+        out.coalesce(1).write.mode("overwrite").json(out_dir)
+    return out

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,13 +38,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
     Jobs that cut lineage or keep loader state write below it. The setting is
-    read from the session (or the checkpoint folder set on the SparkContext);
-    callers that run without a cluster, such as tests, set it themselves.
+    read from the session (or the checkpoint folder set on the SparkContext).
+    A cluster must name it; only a local-mode session, whose one machine is
+    the whole cluster, gets a fresh folder of its own when it is unset.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shopflow-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
