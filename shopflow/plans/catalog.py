@@ -75,7 +75,8 @@ def bounded_sql(spark: SparkSession, root: str,
     try:
         result = spark.sql(f"SELECT * FROM ({text}) AS q LIMIT {MAX_ROWS + 1}")
     except PySparkException as exc:
-        return _refusal(spark, str(exc).splitlines()[0])
+        lines = [ln.strip() for ln in str(exc).splitlines() if ln.strip()]
+        return _refusal(spark, lines[0] if lines else type(exc).__name__)
     columns = result.columns
     numbered = result.select(F.monotonically_increasing_id().alias("_i"),
                              F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns])).alias("_j"))
