@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.specs import SPECS, TOPIC_PREFIX
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import read_table, spread
 
 ENVELOPE_SCHEMA = (
     "value struct<op string, before string, after string, "
@@ -51,7 +51,7 @@ def read_landed(spark: SparkSession, root: str, tables: list[str] | None = None,
         df = df.filter(topic_filter(tables))
     if landed_before is not None:
         df = df.filter(F.col("landed_at") < landed_before)
-    return df
+    return spread(df)
 
 
 def table_of_key(key: Column) -> Column:
@@ -75,7 +75,11 @@ def _pk_expr(table: Column, before: Column, after: Column, op: Column) -> Column
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Parse and label landed lines (see module doc). Keeps the input columns."""
     parsed = F.from_json("line", ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    df = lines.withColumn("_p", parsed).withColumn("table_name", table_of_key(F.col("object_key")))
+    # A one-element explode is a plan barrier: the optimizer cannot inline the
+    # parsed struct into every later expression (from_json runs interpreted,
+    # so each inlined copy would parse the line again).
+    df = (lines.withColumn("table_name", table_of_key(F.col("object_key")))
+          .select("*", F.explode(F.array(parsed)).alias("_p")))
     value = F.col("_p.value")
     op = value.getField("op")
     blank = F.col("line").isNull() | (F.trim(F.col("line")) == "")

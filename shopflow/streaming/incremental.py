@@ -29,12 +29,16 @@ class IncrementalLoader:
             landed = landed.filter(F.col("landed_at") < visible_before)
         objects = landed.groupBy("object_key").agg(F.max("landed_at").alias("landed_at"))
         new = objects.join(self.store.ledger().select("object_key"), "object_key", "left_anti")
-        if new.isEmpty():
-            return None
-        run = self.store.next_run()
-        lines = landed.join(new.select("object_key"), "object_key", "left_semi")
-        ledger = new.select("object_key", F.current_timestamp().alias("processed_at"))
-        return self.store.write_run(run, lines, self.loader, ledger)
+        # The run's object list (one row per new object) feeds several writes.
+        new = new.select("object_key", F.current_timestamp().alias("processed_at")).persist()
+        try:
+            if new.isEmpty():
+                return None
+            run = self.store.next_run()
+            lines = landed.join(new.select("object_key"), "object_key", "left_semi")
+            return self.store.write_run(run, lines, self.loader, new)
+        finally:
+            new.unpersist()
 
     def run(self, landed: DataFrame, every_seconds: float | None = None,
             max_runs: int | None = None) -> list[dict]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.squash import live_keys, newest_per_key
-from shopflow.session import path_exists
+from shopflow.session import list_dirs, path_exists
 from shopflow.sources.landing import classify_lines, quarantine_reason, usable_changes
 
 STATE_COLUMNS = ["table_name", "pk_value", "op", "ts_ms", "seq", "after"]
@@ -37,18 +37,16 @@ class RunStore:
             return None
         return self.spark.read.parquet(p)
 
+    def _runs(self, part: str) -> list[int]:
+        """Run numbers with a partition folder below `part` (a directory listing)."""
+        names = list_dirs(self.spark, f"{self.path}/{part}")
+        return sorted(int(n[len("run="):]) for n in names if n.startswith("run="))
+
     def committed_runs(self) -> list[int]:
-        commits = self._read("commits")
-        if commits is None:
-            return []
-        return sorted(r.run for r in commits.select("run").distinct().collect())
+        return self._runs("commits")
 
     def next_run(self) -> int:
-        runs = []
-        for part in PARTS + ("commits",):
-            df = self._read(part)
-            if df is not None:
-                runs += [r.run for r in df.select("run").distinct().collect()]
+        runs = [r for part in PARTS + ("commits",) for r in self._runs(part)]
         return max(runs, default=-1) + 1
 
     def committed(self, part: str) -> DataFrame | None:
