@@ -386,9 +386,9 @@ def expected_snapshot_grid(spark: SparkSession, root: str, start: str = "2024-01
                            end: str = "2025-12-31") -> DataFrame:
     """Every Monday snapshot that should exist per product and warehouse while it is sold.
 
-    The grid is products × the (few) distinct warehouses, each expanded to the
-    Mondays of its selling window; the warehouse list is a small aggregate and
-    is broadcast.
+    The grid is products × the distinct warehouses, each expanded to the
+    Mondays of its selling window; the warehouse list is a distinct aggregate,
+    which adaptive execution broadcasts when it is small at run time.
     """
     products = read_table(spark, root, "products").select("product_id", "launch_date",
                                                           "discontinued_date")
@@ -400,7 +400,7 @@ def expected_snapshot_grid(spark: SparkSession, root: str, start: str = "2024-01
     hi = F.least(F.coalesce(F.col("discontinued_date"), w1), w1)
     mondays = F.when(first_monday <= hi, F.sequence(first_monday, hi, F.expr("interval 7 days"))) \
         .otherwise(F.array().cast("array<date>"))
-    grid = products.crossJoin(F.broadcast(warehouses)).select(
+    grid = products.crossJoin(warehouses).select(
         "product_id", "warehouse", F.explode(mondays).alias("snapshot_date"))
     present = (inv.select("product_id", "warehouse", "snapshot_date").distinct()
                .withColumn("_p", F.lit(True)))
