@@ -71,3 +71,34 @@ def test_parity_is_ok_when_sink_saw_everything(spark):
     assert len(rows) == 8 and all(r.ok for r in rows)
     values = verify.verify_values(spark, root, landed_before="2100-01-01T00:00:00Z").collect()
     assert all(r.differing == 0 for r in values)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_parity_at_a_cut_matches_two_separate_squashes(spark, scale):
+    import os
+
+    from shopflow.operators.squash import live_keys, newest_per_key
+    from shopflow.sources.landing import landed_changes
+
+    root = data_dir(scale) if scale != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    cut = "2024-06-01T00:00:00Z"
+    changes = landed_changes(spark, root)
+    source = {(r.table_name, r.pk_value): r.after
+              for r in live_keys(newest_per_key(changes)).collect()}
+    early = changes.filter(F.col("landed_at") < F.lit(cut).cast("timestamp"))
+    sink = {(r.table_name, r.pk_value): r.after
+            for r in live_keys(newest_per_key(early)).collect()}
+    got = {r.table_name: r for r in verify.verify_parity(spark, root, landed_before=cut).collect()}
+    for table, row in got.items():
+        s = {k for k in source if k[0] == table}
+        k = {x for x in sink if x[0] == table}
+        assert (row.source_count, row.sink_count) == (len(s), len(k))
+        assert row.missing_in_sink_count == len(s - k)
+        assert row.stale_in_sink_count == len(k - s)
+        assert row.missing_in_sink == sorted(p for _, p in s - k)[:10]
+        assert row.stale_in_sink == sorted(p for _, p in k - s)[:10]
+    values = {r.table_name: r for r in verify.verify_values(spark, root, landed_before=cut).collect()}
+    for table, row in values.items():
+        shared = {x for x in source if x[0] == table} & {x for x in sink if x[0] == table}
+        assert row.compared == len(shared)
+        assert row.differing <= row.compared
