@@ -42,18 +42,25 @@ def replay_events(events: DataFrame) -> DataFrame:
                       F.col("r._pos").alias("_from")))
     applied = (ev.filter(F.col("op").isin("insert", "update"))
                .join(resets, keys).filter(F.col("_pos") >= F.col("_from")))
-    updated = applied.groupBy(*keys).agg(F.max_by("event_ts", "_pos").alias("updated_at"))
-    cells = (applied.select(*keys, "_pos", F.explode(F.from_json("payload", MAP)).alias("c", "v"))
-             .groupBy(*keys, "c").agg(F.max_by("v", "_pos").alias("v")))
+    # Last value of each written column; an event writing nothing keeps a null
+    # cell so that it still counts for updated_at.
+    cells = (applied.select(*keys, "_pos", "event_ts",
+                            F.explode_outer(F.from_json("payload", MAP)).alias("c", "v"))
+             .groupBy(*keys, "c").agg(F.max_by("v", "_pos").alias("v"),
+                                      F.max_by("event_ts", "_pos").alias("_ts"),
+                                      F.max("_pos").alias("_p")))
+    written = cells.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("c").isNotNull(),
+                                                 F.struct("c", "v")))).alias("_w"),
+        F.max_by("_ts", "_p").alias("updated_at"))
+    # Every column a table's payloads ever name: one short row per table.
     columns = (events.filter(F.col("payload").isNotNull())
                .select("table_name", F.explode(F.map_keys(F.from_json("payload", MAP))).alias("c"))
-               .distinct())
-    grid = resets.select(*keys).join(columns, "table_name")
-    full = grid.join(cells, [*keys, "c"], "left")
-    rows = full.groupBy(*keys).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("c", "v")))).alias("row"))
-    return (rows.join(resets, keys).join(updated, keys)
-            .select("table_name", "pk_value", "row", "created_at", "updated_at"))
+               .groupBy("table_name").agg(F.array_sort(F.collect_set("c")).alias("_cols")))
+    row = F.map_from_entries(F.transform(
+        "_cols", lambda c: F.struct(c.alias("c"), F.try_element_at("_w", c).alias("v"))))
+    return (written.join(columns, "table_name").join(resets, keys)
+            .select("table_name", "pk_value", row.alias("row"), "created_at", "updated_at"))
 
 
 def apply_partial_changes(spark: SparkSession, root: str) -> DataFrame:
