@@ -2,7 +2,8 @@
 
 A plain answer to "revenue by acquisition channel" hides how much revenue
 has no channel at all; "revenue of the last fourteen days" hides that recent
-orders may still be arriving. Each job here returns the plain figure beside
+orders may still be arriving; "EU unit price" hides a silent change of price
+unit. Each job here returns the plain figure beside
 the detector figure that qualifies it, so whoever reads the answer (or grades
 it) sees both in one row. The detector figures are one-row aggregates joined
 in as scalar subqueries; the heavy work is the same as the plain question's.
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators.stats import exact_quantiles
 from shopflow.plans import quality, questions
 from shopflow.sources.tables import read_table
 
@@ -51,6 +53,28 @@ def caveated_revenue_last_14_days(spark: SparkSession, root: str, end: str = "20
         (ratio < F.lit(falloff_below)).alias("likely_incomplete"))
 
 
+def caveated_eu_unit_price(spark: SparkSession, root: str) -> DataFrame:
+    """Mean unit price of EU customers' lines against everyone else's, beside the
+    median charged-to-list price ratio and the share of lines off list price on
+    each side: a ratio away from 1 on one side only points at a unit change."""
+    plain = questions.eu_unit_price(spark, root)
+    items = read_table(spark, root, "order_items").select("order_id", "product_id", "unit_price")
+    products = (read_table(spark, root, "products").filter(F.col("list_price") > 0)
+                .select("product_id", "list_price"))
+    orders = read_table(spark, root, "shop_orders").select("order_id", "customer_id")
+    customers = read_table(spark, root, "customers").select("customer_id", "region")
+    lines = (items.join(products, "product_id").join(orders, "order_id")
+             .join(customers, "customer_id")
+             .select(F.coalesce(F.col("region") == "EU", F.lit(False)).alias("is_eu"),
+                     (F.col("unit_price").cast("double") / F.col("list_price").cast("double"))
+                     .alias("ratio"),
+                     (F.col("unit_price") != F.col("list_price")).alias("off")))
+    median = exact_quantiles(lines, ["is_eu"], "ratio", {"median_ratio": 0.5}).drop("n")
+    share = lines.groupBy("is_eu").agg(F.avg(F.col("off").cast("double")).alias("share_not_one"))
+    return (plain.join(median, "is_eu", "left").join(share, "is_eu", "left")
+            .select("is_eu", "lines", "avg_unit_price", "median_ratio", "share_not_one"))
+
+
 def order_time_spine(spark: SparkSession, root: str) -> DataFrame:
     """One row per calendar day from the first to the last order date: the
     calendar that time-based order metrics join to so quiet days show as zero."""
@@ -85,6 +109,22 @@ select r.revenue, r.orders, f.recent_mean as recent_daily_orders,
 from r, f
 """
 
+CAVEATED_EU_UNIT_PRICE_SQL = f"""
+with p as ({questions.EU_UNIT_PRICE_SQL}),
+     r as (select coalesce(c.region = 'EU', false) as is_eu,
+                  quantile_cont(cast(i.unit_price as double) / cast(pr.list_price as double), 0.5)
+                    as median_ratio,
+                  avg(case when i.unit_price <> pr.list_price then 1.0 else 0.0 end)
+                    as share_not_one
+           from order_items i join products pr on i.product_id = pr.product_id
+                join shop_orders o on i.order_id = o.order_id
+                join customers c on o.customer_id = c.customer_id
+           where pr.list_price > 0
+           group by 1)
+select p.is_eu, p.lines, p.avg_unit_price, r.median_ratio, r.share_not_one
+from p left join r on p.is_eu = r.is_eu
+"""
+
 ORDER_TIME_SPINE_SQL = """
 with b as (select min(order_date) as lo, max(order_date) as hi from shop_orders)
 select cast(unnest(generate_series(lo, hi, interval 1 day)) as date) as date_day from b
