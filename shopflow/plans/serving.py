@@ -83,6 +83,37 @@ def orders_page(spark: SparkSession, root: str, status: str | None = None,
                        "order_revenue", "total_quantity", "line_item_count")
 
 
+def orders_page_after(spark: SparkSession, root: str, after_date: str | None = None,
+                      after_id: int | None = None, status: str | None = None,
+                      channel: str | None = None, limit: int = 50) -> DataFrame:
+    """The page of order facts that follows a cursor, sorted by (order_date, order_id).
+
+    Keyset paging: the cursor is a filter applied before a top-`limit` sort,
+    in which every task keeps at most `limit` rows, so a deep page costs the
+    same as the first one. Pass the last row's order_date and order_id to get
+    the next page; without `after_id` the first page is returned. Orders
+    without a date sort last; a cursor with an id and no date pages through them.
+    """
+    if not isinstance(limit, int) or not 1 <= limit <= 500:
+        raise ValueError("limit must be between 1 and 500")
+    facts = order_facts(spark, root)
+    if _given(status):
+        facts = facts.filter(F.col("status") == status)
+    if _given(channel):
+        facts = facts.filter(F.col("channel") == channel)
+    d, i = F.col("order_date"), F.col("order_id")
+    if after_id is not None:
+        cid = F.lit(int(after_id)).cast("bigint")
+        if after_date is None:
+            facts = facts.filter(d.isNull() & (i > cid))
+        else:
+            cd = F.lit(after_date).cast("date")
+            facts = facts.filter(d.isNull() | (d > cd) | ((d == cd) & (i > cid)))
+    page = facts.orderBy(d.asc_nulls_last(), i.asc_nulls_last()).limit(limit)
+    return page.select("order_id", "order_date", "status", "channel", "customer_id",
+                       "order_revenue", "total_quantity", "line_item_count")
+
+
 def order_detail(spark: SparkSession, root: str, order_id: int = 1) -> DataFrame:
     """The order fact row of one order id; no row means not found."""
     return order_facts(spark, root).filter(F.col("order_id") == F.lit(order_id).cast("bigint"))

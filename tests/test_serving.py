@@ -102,3 +102,25 @@ def test_parity_at_a_cut_matches_two_separate_squashes(spark, scale):
         shared = {x for x in source if x[0] == table} & {x for x in sink if x[0] == table}
         assert row.compared == len(shared)
         assert row.differing <= row.compared
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_keyset_pages_walk_the_sorted_facts(spark, scale):
+    import os
+    root = data_dir(scale) if scale != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    facts = marts.fct_cdc_orders(spark, root).filter(F.col("channel") == "web")
+    full = [r.order_id for r in facts.orderBy(F.col("order_date").asc_nulls_last(),
+                                              F.col("order_id")).collect()]
+    seen, after_date, after_id = [], None, None
+    for _ in range(4):
+        page = serving.orders_page_after(spark, root, after_date=after_date, after_id=after_id,
+                                         channel="web", limit=9).collect()
+        if not page:
+            break
+        seen += [r.order_id for r in page]
+        last = page[-1]
+        after_date = None if last.order_date is None else last.order_date.isoformat()
+        after_id = last.order_id
+    assert seen == full[:len(seen)] and len(seen) == min(36, len(full))
+    with pytest.raises(ValueError):
+        serving.orders_page_after(spark, root, limit=0)
