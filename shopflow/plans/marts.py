@@ -22,33 +22,21 @@ FACT_COLUMNS = ["order_id", "customer_id", "order_date", "status", "channel", "p
                 "total_quantity", "line_item_count"]
 
 
-ORDER_TABLES = ["orders", "order_items", "customers"]
-
-
 class CurrentTables:
     """Typed live tables, from the landing zone or from a written refresh.
 
-    Tables read from the landing zone are squashed together in one pass over
-    the topics in `squash_together`: every table decoded from that shared
-    state repeats the same scan and shuffle, which Spark runs once and reuses.
+    Each table read from the landing zone is squashed on its own: its scan
+    keeps only that table's topic, so no line is read for a table the job
+    does not use.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 tables: dict[str, DataFrame] | None = None, landed_before=None,
-                 squash_together: list[str] | None = None):
+                 tables: dict[str, DataFrame] | None = None, landed_before=None):
         self.spark, self.root, self._tables, self.landed_before = spark, root, dict(tables or {}), landed_before
-        self._together = list(squash_together or ORDER_TABLES)
-        self._state: DataFrame | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            if name in self._together:
-                if self._state is None:
-                    self._state = live_state(self.spark, self.root, self._together,
-                                             self.landed_before)
-                self._tables[name] = typed_rows(self._state, name)
-            else:
-                self._tables[name] = live_table(self.spark, self.root, name, self.landed_before)
+            self._tables[name] = live_table(self.spark, self.root, name, self.landed_before)
         return self._tables[name]
 
 
