@@ -21,18 +21,23 @@ BROADCAST_CHARS = 2_000_000
 
 
 def words_of(text: Column) -> Column:
-    """Runs of letters, digits and non-ASCII characters, A-Z in lower case."""
-    parts = F.split(lower_ascii(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    """Runs of letters, digits and non-ASCII characters, in the case they have."""
+    parts = F.split(F.coalesce(text, F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
     return F.array_remove(parts, "")
 
 
+def spelt(words: Column) -> Column:
+    """Words as one string with A-Z in lower case, which is how windows are compared."""
+    return lower_ascii(F.array_join(words, " "))
+
+
 def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
     """(window, items): each distinct window of the items' words and the ids that have it."""
     rows = items.where("item_id is not null").select(F.col("item_id").cast("string").alias("item"),
                                                      words_of(F.col("text")).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (window - 1), F.lit(1)))
     rows = rows.where(F.size("words") > 0).select("item", "words", F.explode(starts).alias("at"))
-    return (rows.groupBy(F.slice("words", F.col("at"), F.lit(window)).alias("window"))
+    return (rows.groupBy(spelt(F.slice("words", F.col("at"), F.lit(window))).alias("window"))
             .agg(F.collect_set("item").alias("items")))
 
 
@@ -51,37 +56,35 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     repeat an identifier and its text are one document.
     """
     hint = F.broadcast if _small(items, broadcast_chars) else (lambda df: df)
-    docs = docs.select("doc_id", "text", words_of(F.col("text")).alias("words"))
-    windows = item_windows(items, window)
+    # The empty word in front stands for the document itself, so one without a hit stays too.
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                       F.concat(F.array(F.lit("")), words_of(F.col("text"))).alias("words"))
+    # Words meet in full lower case, which is quick; the comparison after that is exact.
+    places = item_windows(items, window).select(
+        "window", "items", F.posexplode(F.split("window", " ")).alias("place", "word"))
+    places = places.withColumn("word", F.lower("word"))
     # How often each benchmark word occurs in the documents decides which word looks a window up.
-    vocabulary = windows.select(F.explode("window").alias("word")).distinct()
-    counts = (docs.select(F.explode("words").alias("word")).join(hint(vocabulary), "word", "left_semi")
-              .groupBy("word").count())
-    places = windows.select("window", "items", F.posexplode("window").alias("place", "word"))
-    places = places.join(counts, "word", "left")
-    rarest = places.groupBy("window").agg(
+    counts = (docs.select(F.explode("words").alias("word")).select(F.lower("word").alias("word"))
+              .join(hint(places.select("word").distinct()), "word", "left_semi").groupBy("word").count())
+    rarest = places.join(counts, "word", "left").groupBy("window").agg(
         F.min(F.struct(F.coalesce("count", F.lit(0)), "word", "place")).alias("least"),
         F.first("items").alias("items"))
-    by_word = rarest.groupBy(F.col("least.word").alias("word")).agg(
-        F.collect_list(F.struct(F.col("least.place").alias("place"), "window", "items")).alias("windows"))
+    by_word = rarest.groupBy(F.col("least.word").alias("word")).agg(F.collect_list(F.struct(
+        F.col("least.place").alias("place"), F.size(F.split("window", " ")).alias("size"), "window", "items")).alias("windows"))
+    itself = by_word.sparkSession.range(1).select(F.lit("").alias("word"),
+                                                  F.array().cast(by_word.schema["windows"].dataType).alias("windows"))
 
-    # Word by word past the windows; the first word's row stays for documents without a hit.
-    tokens = docs.select("doc_id", "text", F.size("words").alias("n_words"), "words",
-                         F.posexplode_outer("words").alias("at", "word"))
+    tokens = docs.select("doc_id", "text_hash", "words", F.posexplode("words").alias("at", "word"))
     first = F.greatest(F.col("at") - (window - 2), F.lit(1))
-    tokens = tokens.select("doc_id", "text", "n_words", "at", "word", first.alias("from"),
+    tokens = tokens.select("doc_id", "text_hash", (F.size("words") - 1).alias("n_words"), "at",
+                           F.lower("word").alias("word"), first.alias("from"),
                            F.slice("words", first, F.lit(2 * window - 1)).alias("near"))
-    found = F.filter("windows", lambda w: (F.col("at") + 1 - w["place"] >= F.col("from")) & (
-        F.slice("near", F.greatest(F.col("at") + 2 - w["place"] - F.col("from"), F.lit(1)),
-                F.size(w["window"])) == w["window"]))
+    found = F.filter("windows", lambda w: (F.col("at") + 1 - w["place"] >= F.col("from")) & (spelt(
+        F.slice("near", F.greatest(F.col("at") + 2 - w["place"] - F.col("from"), F.lit(1)), w["size"])) == w["window"]))
     hits = F.transform(found, lambda w: F.struct(
-        (F.col("at") - w["place"]).alias("start"), F.size(w["window"]).alias("size"), w["items"].alias("items")))
-    none = F.array().cast("array<struct<start:int,size:int,items:array<string>>>")
-    rows = (tokens.join(hint(by_word), "word", "left")
-            .where("windows is not null or coalesce(at, 0) = 0")
-            .select("doc_id", F.xxhash64("text").alias("text_hash"), "n_words", "at",
-                    F.coalesce(hits, none).alias("hits"))
-            .where("size(hits) > 0 or coalesce(at, 0) = 0"))
+        (F.col("at") - 1 - w["place"]).alias("start"), w["size"].alias("size"), w["items"].alias("items")))
+    rows = (tokens.join(hint(by_word.unionByName(itself)), "word")
+            .select("doc_id", "text_hash", "n_words", "at", hits.alias("hits")).where("size(hits) > 0 or at = 0"))
     whole = rows.groupBy("doc_id", "text_hash").agg(
         F.max("n_words").cast("long").alias("n_words"), F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"))
     covered = F.aggregate(
