@@ -127,7 +127,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   F.first("text_sha256").alias("whole_sha")).drop("edge_text"))
     inner = runs.where(~F.col("edge")).select(
         "id", "keep_id", "group_size", F.col("first").alias("kept"), "text_sha256")
-    outer = (runs.where("edge").join(edges, F.col("text_sha256") == F.col("whole_sha"))
+    # At most two rows a range, without texts.
+    outer = (runs.where("edge").join(F.broadcast(edges), F.col("text_sha256") == F.col("whole_sha"))
              .select("id", F.col("whole_keep").alias("keep_id"),
                      F.col("whole_size").alias("group_size"),
                      (F.col("first") & (F.col("part") == F.col("whole_part"))).alias("kept"),
