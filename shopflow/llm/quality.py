@@ -15,13 +15,16 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.llm.labelled import held_out_fold, sample_texts
 from shopflow.sources.tables import read_table
 
 #: Labelled documents of either class that a fit reads at most, and blocks per dictionary.
 FIT_DOCUMENTS, FIT_BLOCKS = 2000, 20_000
+#: Folds and the one that no model learns from.
+HELD_OUT = (4, 2)
 #: Texts are compressed in blocks of this many bytes, so the dictionary matters throughout.
 BLOCK_BYTES = 300
 DICTIONARY_BYTES = 112_640
@@ -93,19 +96,16 @@ def _fit_curve(value: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tuple
     return float(slope / scale), float(-beta[0] * scale / slope)
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
-        order_by: str = "doc_id", limit: int = FIT_DOCUMENTS) -> QualityModel:
-    """Learn from labelled texts, at most `limit` of each class, chosen by a hash of `order_by`.
+def fit(labelled: DataFrame, good_share: float) -> QualityModel:
+    """Learn from a bounded sample of (doc_id, text, label) rows, label 1 being good.
 
-    Half of them build the dictionaries, the other half the curve. If a class
-    has no text, the score says nothing and every text gets 0.5.
+    Half of them build the dictionaries, the other half the curve, which takes
+    `good_share` as the share of good texts at large. If a class has no text,
+    the score says nothing and every text gets 0.5.
     """
-    rows = labelled.where(F.col(label_col).isNotNull()).select(
-        F.coalesce(text_col, F.lit("")).alias("text"), (F.col(label_col) == 1).alias("good"),
-        F.xxhash64(order_by).alias("at"))
-    share = {r["good"]: r["count"] for r in rows.groupBy("good").count().collect()}
-    sample = (rows.where("good").orderBy("at").limit(limit)
-              .unionByName(rows.where("not good").orderBy("at").limit(limit))).toPandas()
+    mixed = labelled.orderBy(F.xxhash64("doc_id"), "doc_id")     # so copies don't fill a dictionary
+    sample = mixed.select(F.coalesce("text", F.lit("")).alias("text"), (F.col("label") == 1).alias("good")).toPandas()
+    share = {True: good_share, False: 1 - good_share}
     samples = {}
     for good in (True, False):
         texts = sample.text[sample.good == good]
@@ -143,16 +143,12 @@ def score(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataF
     return docs.withColumn("quality", quality(F.col(text_col).cast("string")))
 
 
-def held_out_fold(id_col: str = "doc_id", folds: int = 4, fold: int = 2) -> Column:
-    """Whether a row belongs to the fold that no model learns from."""
-    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold
-
-
 def rated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document: doc_id, held_out, score and predicted (1 from 0.7 up)."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    known = read_table(spark, root, "labels").where(~held_out_fold()).select("doc_id", "quality")
-    model = fit(docs.join(known, "doc_id"))
+    known = read_table(spark, root, "labels").where(~held_out_fold(*HELD_OUT))
+    good_share = known.agg(F.avg("quality")).first()[0] or 0.0
+    model = fit(sample_texts(docs, known, "quality", FIT_DOCUMENTS), good_share)
     return score(docs, model).select(
-        "doc_id", held_out_fold().alias("held_out"), F.col("quality").alias("score"),
+        "doc_id", held_out_fold(*HELD_OUT).alias("held_out"), F.col("quality").alias("score"),
         (F.col("quality") >= 0.7).cast("int").alias("predicted"))

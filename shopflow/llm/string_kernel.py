@@ -18,6 +18,7 @@ import numpy as np
 SHAPES = tuple((i, j) for i in range(1, 4) for j in range(i + 1, 5))
 DECAY = 0.6                 # per skipped character
 BUCKETS = 1 << 18
+BLOCK_WORDS = 10_000        # handled at a time
 PAD = "\x02"                # marks both ends of a word
 
 
@@ -30,6 +31,8 @@ class WordMachine:
 
     def values(self, words: list[str]) -> np.ndarray:
         """Decision values; above zero speaks for the positive class."""
+        if len(words) > BLOCK_WORDS:
+            return np.concatenate([self.values(words[i:i + BLOCK_WORDS]) for i in range(0, len(words), BLOCK_WORDS)])
         index, weight, owner = subsequences(words)
         squares = _squared_norms(index, weight, owner, len(words))
         dots = np.bincount(owner, self.weights[index] * weight, len(words))

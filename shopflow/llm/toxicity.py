@@ -15,15 +15,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.llm.labelled import held_out_fold, sample_texts
 from shopflow.llm.string_kernel import WordMachine, train
 from shopflow.sources.tables import read_table
 
 #: Labelled documents of either class that a fit reads at most.
 FIT_DOCUMENTS = 2000
+#: Of these, documents of either class that the logistic curve is fitted to.
+CURVE_DOCUMENTS = 500
+#: Folds and the one that no model learns from.
+HELD_OUT = (5, 0)
 #: Words of one fit: suspected insults, and clean words per mining step.
 FIT_INSULTS, FIT_CLEAN = 1000, 6000
 #: Longest run of characters taken as one word; a longer one is read in overlapping pieces.
@@ -60,9 +64,7 @@ class ToxicityModel:
         if len(known) > REMEMBERED:
             known.clear()
         new = [w for w in set().union(*split) if w not in known]
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
-            known.update(zip(part, self.machine.values(part).tolist(), strict=True))
+        known.update(zip(new, self.machine.values(new).tolist(), strict=True))
         return np.array([max(map(known.__getitem__, words), default=-1.0) for words in split])
 
     def probability(self, worst: np.ndarray) -> np.ndarray:
@@ -102,28 +104,34 @@ def _fit_curve(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(slope), float(-beta[0] / slope)
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-        order_by: str = "doc_id", limit: int = FIT_DOCUMENTS) -> ToxicityModel:
-    """Learn from labelled texts; at most `limit` of each class, chosen by a hash of `order_by`.
+def _word_contexts(labelled: DataFrame) -> DataFrame:
+    """(word, toxic, clean): in how many contexts, told by the word before, each class has a word.
 
-    Without labels of both classes every text gets a low probability.
+    Copies of a passage repeat its contexts, so they don't make its words suspicious.
     """
-    rows = labelled.where(F.col(label_col).isNotNull()).select(
-        F.coalesce(text_col, F.lit("")).alias("text"), (F.col(label_col) == 1).alias("toxic"),
-        F.xxhash64(order_by).alias("at"))
-    sample = (rows.where("toxic").orderBy("at").limit(limit)
-              .unionByName(rows.where("not toxic").orderBy("at").limit(limit))).toPandas()
-    pairs = {True: set(), False: set()}
-    for text, toxic in zip(sample.text, sample.toxic, strict=True):
-        plain = text.lower().translate(DROP_MARKS).split()
-        pairs[toxic].update(zip(plain, ["", *plain], strict=False))
-    contexts = [pd.Series([w for w, _ in pairs[k]], dtype=object).value_counts() for k in (True, False)]
-    stats = pd.concat(contexts, axis=1, keys=["toxic", "clean"]).fillna(0)
-    stats = stats.rename_axis("word").reset_index()
-    model = ToxicityModel(_fit_words(stats))
-    if sample.toxic.nunique() == 2:
-        worst = model.worst(list(sample.text), {})
-        model.slope, model.middle = _fit_curve(worst, sample.toxic.to_numpy(float))
+    plain = F.translate(F.lower(F.coalesce("text", F.lit(""))), MARKS, "")
+    words = labelled.select("label", F.concat(F.array(F.lit("")), F.split(F.trim(plain), r"\s+")).alias("words"))
+    pairs = words.select("label", F.explode(F.arrays_zip(
+        F.slice("words", F.lit(2), F.size("words")).alias("word"), F.col("words").alias("before"))).alias("pair"))
+    pairs = pairs.where("pair.word <> ''").select("label", "pair.word", "pair.before").distinct()
+    return pairs.groupBy("word").agg(F.count_if(F.col("label") == 1).alias("toxic"),
+                                     F.count_if(F.col("label") == 0).alias("clean"))
+
+
+def fit(labelled: DataFrame) -> ToxicityModel:
+    """Learn from a bounded sample of (text, label) rows, label 1 being toxic.
+
+    Without both labels every text gets a low probability.
+    """
+    model = ToxicityModel(_fit_words(_word_contexts(labelled).toPandas()))
+    labelled = labelled.where("label is not null").select("text", "label")
+    texts = labelled.where("label = 1").limit(CURVE_DOCUMENTS).union(labelled.where("label = 0").limit(CURVE_DOCUMENTS))
+    worst, toxic = [], []
+    for row in texts.toLocalIterator():
+        worst.append(model.worst([row["text"]], {})[0])
+        toxic.append(float(row["label"]))
+    if len(set(toxic)) == 2:
+        model.slope, model.middle = _fit_curve(np.array(worst), np.array(toxic))
     return model
 
 
@@ -145,15 +153,9 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Data
     return docs.withColumn("toxicity", toxicity(F.col(text_col).cast("string")))
 
 
-def held_out_fold(id_col: str = "doc_id", folds: int = 5, fold: int = 0) -> Column:
-    """Whether a row belongs to the fold that no model learns from."""
-    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold
-
-
 def fit_on_tables(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from the labels table, leaving out the held-out fold."""
-    known = labels.where(~held_out_fold()).select("doc_id", "toxic")
-    return fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return fit(sample_texts(docs, labels.where(~held_out_fold(*HELD_OUT)), "toxic", FIT_DOCUMENTS))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5,
@@ -169,5 +171,5 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     model = fit_on_tables(docs, read_table(spark, root, "labels"))
     return score(docs.select("doc_id", "text"), model).select(
-        "doc_id", held_out_fold().alias("held_out"), F.col("toxicity").alias("score"),
+        "doc_id", held_out_fold(*HELD_OUT).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
