@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.specs import SNAPSHOT_TABLES
@@ -64,30 +64,26 @@ def bounded_sql(spark: SparkSession, root: str,
     """Run a read-only query over the shop tables; at most 200 rows, JSON text per row.
 
     The query is wrapped as a subquery with LIMIT 201, so only a query can
-    parse (DDL and DML are refused by the parser) and at most 201 rows are
-    ever produced; `truncated` says whether more existed. Errors come back
-    as a row with ok = false.
+    parse (DDL, DML and a second statement are refused by the parser) and at
+    most 201 rows are ever produced; `truncated` says whether more existed.
+    Errors of the query, also while it runs, come back as a row with ok = false.
     """
-    text = query.strip().rstrip(";").strip()
-    if ";" in text:
-        return _refusal(spark, "only one statement is allowed")
+    text = query.strip().rstrip(";")
     register_views(spark, root)
     try:
-        result = spark.sql(f"SELECT * FROM ({text}) AS q LIMIT {MAX_ROWS + 1}")
+        result = spark.sql(f"SELECT * FROM (\n{text}\n) AS q LIMIT {MAX_ROWS + 1}")
+        columns = result.columns
+        rows = [r[0] for r in result.toDF(*[f"_{i}" for i in range(len(columns))])
+                .select(_json_row(columns)).collect()]
     except PySparkException as exc:
         lines = [ln.strip() for ln in str(exc).splitlines() if ln.strip()]
         return _refusal(spark, lines[0] if lines else type(exc).__name__)
-    columns = result.columns
-    numbered = result.select(F.monotonically_increasing_id().alias("_i"),
-                             F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns])).alias("_j"))
-    rows = F.transform(F.array_sort(F.collect_list(F.struct("_i", "_j"))), lambda s: s["_j"])
-    agg = numbered.agg(rows.alias("_rows"))
-    return agg.select(
-        F.lit(True).alias("ok"), F.array(*[F.lit(c) for c in columns]).alias("columns"),
-        F.slice("_rows", 1, MAX_ROWS).alias("rows"),
-        F.least(F.size("_rows"), F.lit(MAX_ROWS)).cast("int").alias("row_count"),
-        (F.size("_rows") > MAX_ROWS).alias("truncated"),
-        F.lit(None).cast("string").alias("error"))
+    return spark.createDataFrame([(True, columns, rows[:MAX_ROWS], min(len(rows), MAX_ROWS),
+                                   len(rows) > MAX_ROWS, None)], RESULT_SCHEMA)
+
+
+def _json_row(columns: list[str]) -> Column:
+    return F.to_json(F.struct(*[F.col(f"_{i}").alias(c) for i, c in enumerate(columns)]))
 
 
 def bounded_sql_json(df: DataFrame) -> str:

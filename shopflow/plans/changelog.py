@@ -78,11 +78,11 @@ def change_log_anomalies(spark: SparkSession, root: str, bucket: int = 1_000_000
     per_key = ev.groupBy(*keys).agg(
         F.count_if(F.col("op") == "insert").alias("_ins"),
         F.count_if(F.col("op").isin("update", "delete")).alias("_other"),
-        F.max(F.when(F.col("op") == "update", F.col("event_ts"))).alias("_last_update"))
+        F.min(F.when(F.col("op") == "update", F.col("event_ts"))).alias("_first_update"))
     never = (per_key.filter((F.col("_ins") == 0) & (F.col("_other") > 0))
              .groupBy("table_name").agg(F.count(F.lit(1)).alias("keys_never_inserted")))
     late = (ev.filter(F.col("op") == "insert").join(per_key, keys)
-            .filter(F.col("event_ts") < F.col("_last_update"))
+            .filter(F.col("event_ts") > F.col("_first_update"))
             .groupBy("table_name").agg(F.count(F.lit(1)).alias("late_inserts")))
     same = (ev.groupBy(*keys, "event_ts").agg(F.count(F.lit(1)).alias("_n"))
             .filter(F.col("_n") > 1).groupBy("table_name")
@@ -276,11 +276,11 @@ with raw as (select table_name, count(*) as rows from change_events group by 1),
      dn as (select table_name, count(*) as n from d group by 1),
      per_key as (select table_name, pk_value, count(*) filter (where op = 'insert') as ins,
                         count(*) filter (where op in ('update', 'delete')) as other,
-                        max(event_ts) filter (where op = 'update') as last_update
+                        min(event_ts) filter (where op = 'update') as first_update
                  from k group by 1, 2),
      never as (select table_name, count(*) as c from per_key where ins = 0 and other > 0 group by 1),
      late as (select k.table_name, count(*) as c from k join per_key p using (table_name, pk_value)
-              where k.op = 'insert' and k.event_ts < p.last_update group by 1),
+              where k.op = 'insert' and k.event_ts > p.first_update group by 1),
      same as (select table_name, sum(n) as c from (select table_name, pk_value, event_ts, count(*) as n
               from k group by 1, 2, 3 having count(*) > 1) group by 1),
      inv as (select table_name, count(*) as c from (

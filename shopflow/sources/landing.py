@@ -17,13 +17,11 @@ that survive the squash, so the expensive typed decode runs once per live key.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.functions.specs import SPECS, TOPIC_PREFIX
-from shopflow.sources.tables import read_table, spread
+from shopflow.functions.specs import SPECS
+from shopflow.sources.tables import read_table
 
 ENVELOPE_SCHEMA = (
     "value struct<op string, before string, after string, "
@@ -33,25 +31,19 @@ CHANGE_OPS = ["c", "u", "r", "d"]
 KNOWN_TABLES = list(SPECS)
 
 
-def topic_filter(tables: list[str]) -> Column:
-    """Pushable predicate that keeps only objects of the given topics."""
-    return reduce(lambda a, b: a | b,
-                  [F.col("object_key").startswith(f"{TOPIC_PREFIX}{t}/") for t in tables])
-
-
 def read_landed(spark: SparkSession, root: str, tables: list[str] | None = None,
                 landed_before=None) -> DataFrame:
     """Landed lines, optionally only some topics and objects landed before a time.
 
-    The topic filter is a prefix test on object_key, which Parquet can use to
-    skip row groups; the exact routing is re-checked by `classify_lines`.
+    Topics are told from the object key by the same rule as in `classify_lines`,
+    so a key below a leading folder counts everywhere or nowhere.
     """
     df = read_table(spark, root, "landed_changes")
     if tables:
-        df = df.filter(topic_filter(tables))
+        df = df.filter(table_of_key(F.col("object_key")).isin(tables))
     if landed_before is not None:
         df = df.filter(F.col("landed_at") < landed_before)
-    return spread(df)
+    return df
 
 
 def table_of_key(key: Column) -> Column:
@@ -82,7 +74,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
           .select("*", F.explode(F.array(parsed)).alias("_p")))
     value = F.col("_p.value")
     op = value.getField("op")
-    blank = F.col("line").isNull() | (F.trim(F.col("line")) == "")
+    blank = F.col("line").isNull() | ~F.col("line").rlike(r"\S")
     corrupt = F.col("_p").isNull() | F.col("_p._corrupt").isNotNull()
     kind = (F.when(blank, "blank")
             .when(corrupt, "malformed")

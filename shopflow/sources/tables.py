@@ -20,20 +20,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that Spark splits into fewer tasks than there are cores.
-
-    A table stored as one large Parquet row group is read by one task; for
-    CPU-heavy work after the scan (JSON parsing) a round-robin repartition
-    across the cores pays off. The check is made at planning time, and a
-    scan that is already split (many files) is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_snapshot_tables(spark: SparkSession, root: str,
                          names: list[str] | None = None) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in (names or SNAPSHOT_TABLES)}

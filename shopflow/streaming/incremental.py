@@ -24,10 +24,13 @@ class IncrementalLoader:
         self.spark, self.store, self.loader = spark, RunStore(spark, store_dir), loader
 
     def run_once(self, landed: DataFrame, visible_before: Column | None = None) -> dict | None:
-        """Apply every visible object not in the ledger; None when nothing is new."""
-        if visible_before is not None:
-            landed = landed.filter(F.col("landed_at") < visible_before)
+        """Apply every visible object not in the ledger; None when nothing is new.
+
+        An object is visible once its last line has landed, so it is taken whole.
+        """
         objects = landed.groupBy("object_key").agg(F.max("landed_at").alias("landed_at"))
+        if visible_before is not None:
+            objects = objects.filter(F.col("landed_at") < visible_before)
         new = objects.join(self.store.ledger().select("object_key"), "object_key", "left_anti")
         # The run's object list (one row per new object) feeds several writes.
         new = new.select("object_key", F.current_timestamp().alias("processed_at")).persist()

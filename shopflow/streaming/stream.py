@@ -18,6 +18,7 @@ Two landing layouts are read:
 from __future__ import annotations
 
 import time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +26,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.functions.specs import TABLE_ORDER
 from shopflow.operators.squash import typed_rows
+from shopflow.session import path_exists
 from shopflow.streaming.store import RunStore
 
 LANDED_SCHEMA = "object_key string, line_no int, line string, landed_at timestamp"
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
-                   max_files_per_trigger: int | None = None, starting: str = "earliest") -> DataFrame:
+                   max_files_per_trigger: int | None = None, since: datetime | None = None) -> DataFrame:
     """The landing zone as a stream of landed lines.
 
-    `starting="latest"` skips what had landed before the stream started.
+    `since` skips what landed earlier. A stream that is restarted needs the same
+    time again, or it would skip what landed while it was down; `first_start`
+    keeps it.
     """
     reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_trigger:
@@ -52,14 +56,18 @@ def landing_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
                         F.col("_metadata.file_modification_time").alias("landed_at"))
     else:
         raise ValueError(f"unknown landing format {fmt!r}")
-    if starting == "latest":
-        df = df.filter(F.col("landed_at") >= F.lit(time.strftime("%Y-%m-%dT%H:%M:%SZ",
-                                                                  time.gmtime())).cast("timestamp"))
-    elif starting != "earliest":
-        raise ValueError("starting must be 'earliest' or 'latest'")
+    if since is not None:
+        df = df.filter(F.col("landed_at") >= F.lit(since))
     return df
 
 
+def first_start(spark: SparkSession, folder: str) -> datetime:
+    """When the loader that keeps its state beside `folder` first started; the first call sets it."""
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        spark.range(1).select(F.current_timestamp().alias("at")).coalesce(1).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder).first()["at"]
+
+
 class StreamLoader:
     """Keeps current state of all tables from a landing stream."""
 
@@ -87,17 +95,23 @@ class StreamLoader:
 
     def run_until_idle(self, stream: DataFrame, idle_seconds: float = 60.0,
                        processing_time: str = "10 seconds", poll_seconds: float = 1.0) -> None:
-        """Run continuously; stop once no input arrived for `idle_seconds`."""
+        """Run continuously; stop once no input arrived for `idle_seconds`.
+
+        A batch that takes longer is left to finish, and a failed stream raises its error.
+        """
         query = self.start(stream, processing_time=processing_time)
         last_input = time.monotonic()
         try:
             while query.isActive:
                 progress = query.lastProgress
-                if progress and progress.get("numInputRows", 0) > 0:
+                busy = query.status["isTriggerActive"] and query.status["isDataAvailable"]
+                if busy or (progress and progress.get("numInputRows", 0) > 0):
                     last_input = time.monotonic()
                 if time.monotonic() - last_input > idle_seconds:
                     break
                 time.sleep(poll_seconds)
+            if query.exception():
+                raise query.exception()
         finally:
             query.stop()
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import time
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from shopflow.plans.current_state import change_state
 from shopflow.sources.landing import read_landed
 from shopflow.streaming.incremental import IncrementalLoader, incremental_load, state_version
 from shopflow.streaming.paths import compare_states
-from shopflow.streaming.stream import StreamLoader, landing_stream
+from shopflow.streaming.stream import StreamLoader, first_start, landing_stream
 
 
 def _version(df):
@@ -63,3 +65,30 @@ def test_stream_with_restart_equals_rescan(spark):
     assert _version(restarted.store.live()) == _version(rescan)
     agree = compare_states(spark, rescan, restarted.store.live(), restarted.store.live())
     assert all(r.agree for r in agree.collect())
+
+
+def _line(pk, seq):
+    return (f'{{"value":{{"op":"c","before":null,"after":{{"customer_id":{pk}}},'
+            f'"source":{{"ts_ms":{seq},"seq":{seq}}}}}}}')
+
+
+def test_object_is_loaded_whole_once_its_last_line_landed(spark, tmp_path):
+    early, late, after = (datetime(2025, 1, d) for d in (1, 3, 5))
+    key = "archive/oltp.shop.customers/dt=2025-01-01/0-0.jsonl"     # below a leading folder
+    rows = [(key, 1, _line(1, 1), early), (key, 2, _line(2, 2), late),
+            (key.replace("0-0", "0-9"), 1, _line(3, 3), early)]
+    path = f"{tmp_path}/landed_changes.parquet"
+    spark.createDataFrame(rows, "object_key string, line_no int, line string, landed_at timestamp").write.parquet(path)
+    landed = read_landed(spark, str(tmp_path), ["customers"])
+    assert landed.count() == 3
+    loader = IncrementalLoader(spark, f"{tmp_path}/store")
+    loader.run_once(landed, F.lit(datetime(2025, 1, 2)))
+    assert {r.pk_value for r in loader.store.live().collect()} == {3}
+    loader.run_once(landed, F.lit(after))
+    assert {r.pk_value for r in loader.store.live().collect()} == {1, 2, 3}
+
+
+def test_restart_keeps_the_first_start_time(spark, tmp_path):
+    started = first_start(spark, f"{tmp_path}/started")
+    time.sleep(0.01)
+    assert first_start(spark, f"{tmp_path}/started") == started

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pytest
 
 from conftest import data_dir
+from shopflow.plans import changelog
 from shopflow.plans.changelog import apply_partial_changes
 
 
@@ -60,3 +62,15 @@ def test_replay_matches_fold(spark, scale):
                 for c, v in g[0].items()} == \
                {c: (None if v is None else str(json.loads(v)) if v[:1] in "0123456789-" else v)
                 for c, v in w[0].items()}, k
+
+
+def test_anomalies_of_a_small_log(spark, tmp_path):
+    at = lambda day: datetime(2025, 1, day)
+    log = [  # made-up events: key 1's insert follows its first update, key 2's precedes all, key 3 has none
+        (1, at(2), "update", 1), (2, at(4), "insert", 1), (3, at(5), "update", 1),
+        (4, at(5), "insert", 2), (5, at(6), "update", 2), (5, at(6), "update", 2), (6, at(1), "delete", 3)]
+    rows = [(seq, ts, "customers", op, f'{{"customer_id":{pk}}}', None) for seq, ts, op, pk in log]
+    spark.createDataFrame(rows, "seq bigint, event_ts timestamp, table_name string, op string, pk string, payload string"
+                          ).write.parquet(f"{tmp_path}/change_events.parquet")
+    row = changelog.change_log_anomalies(spark, str(tmp_path)).first()
+    assert (row.rows, row.repeated_rows, row.keys_never_inserted, row.late_inserts, row.seq_inversions) == (7, 1, 1, 1, 1)

@@ -124,3 +124,11 @@ def test_keyset_pages_walk_the_sorted_facts(spark, scale):
     assert seen == full[:len(seen)] and len(seen) == min(36, len(full))
     with pytest.raises(ValueError):
         serving.orders_page_after(spark, root, limit=0)
+
+
+def test_bounded_sql_returns_run_time_errors_and_reads_any_statement(spark):
+    root = data_dir("sf0.001")
+    failed = catalog.bounded_sql(spark, root, "select 1/0 as x").first()
+    assert not failed.ok and "DIVIDE_BY_ZERO" in failed.error
+    said = catalog.bounded_sql(spark, root, "select 'a;b' as x, 1 as x -- the end").first()
+    assert said.ok and list(said.columns) == ["x", "x"] and "a;b" in said.rows[0]
