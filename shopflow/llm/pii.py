@@ -90,8 +90,10 @@ def fit(docs: DataFrame, text_col: str = "text", order_by: str = "doc_id", limit
     Clear are runs without a failed match and single numbers. Without any, all
     weights are zero and nothing is added to the base spans.
     """
-    rows = (docs.where(F.col(text_col).rlike("[0-9][0-9 ().+-]{5,}[0-9]"))
-            .select(F.col(text_col).alias("text"), F.xxhash64(order_by).alias("at")).orderBy("at").limit(limit))
+    # The ids are chosen first, so only `limit` texts come together.
+    chosen = (docs.where(F.col(text_col).rlike("[0-9][0-9 ().+-]{5,}[0-9]")).select(order_by).distinct()
+              .orderBy(F.xxhash64(order_by), order_by).limit(limit))
+    rows = docs.join(F.broadcast(chosen), order_by).select(F.col(text_col).alias("text"))
     examples = []
     for row in rows.toLocalIterator():
         base, failed = base_spans(row["text"])
