@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,9 @@ from tokenizers import Tokenizer
 from shopflow.sources.tables import read_table
 
 #: Fragments that one worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Bytes of text that are handled at a time.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 ASCII_SPACE = b"\t\n\x0b\x0c\r "
 
 
@@ -45,9 +45,7 @@ class ForcedBoundaryEncoder:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.path = path
         added = {t["content"].encode(): t["id"] for t in spec["added_tokens"]}
         alphabet = byte_alphabet()
         self.tokens = [b""] * (1 + max([*spec["model"]["vocab"].values(), *added.values()]))
@@ -65,6 +63,13 @@ class ForcedBoundaryEncoder:
         self.lengths = np.array([len(t) for t in self.tokens])
         self.known: dict[bytes, bytes] = {}
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     @staticmethod
     def _certain(never: np.ndarray) -> np.ndarray:
         """Of the pairs that no token holds, those where the word splitter can't notice a cut.
@@ -110,8 +115,8 @@ class ForcedBoundaryEncoder:
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """Texts of the id lists that `offsets` bound; bytes that aren't UTF-8 give U+FFFD."""
         ends = np.concatenate([[0], np.cumsum(self.lengths[ids])])[offsets]
-        data = b"".join(self.pieces.take(pa.array(ids)).to_pylist())
-        return [data[i:j].decode("utf-8", "replace") for i, j in zip(ends[:-1], ends[1:], strict=True)]
+        data = memoryview(self.pieces.take(pa.array(ids)).buffers()[2] or b"")     # all tokens end to end
+        return [str(data[i:j], "utf-8", "replace") for i, j in zip(ends[:-1], ends[1:], strict=True)]
 
 
 @lru_cache(maxsize=2)
@@ -120,7 +125,7 @@ def _encoder(path: str) -> ForcedBoundaryEncoder:
     return ForcedBoundaryEncoder(path)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], column: int, width: int = 1) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that one holds about BLOCK_BYTES of the given column, one row at least."""
     for batch in batches:
         n, at = batch.num_rows, 0
