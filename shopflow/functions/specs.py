@@ -48,15 +48,10 @@ class TableSpec:
             fields.append(T.StructField(c.name, dtype, True))
         return T.StructType(fields)
 
-    def decoded_columns(self, parsed: Column,
-                        overrides: dict[str, Column] | None = None) -> list[Column]:
-        """Typed columns from a parsed wire struct; `overrides` replaces columns."""
-        overrides = overrides or {}
+    def decoded_columns(self, parsed: Column) -> list[Column]:
+        """Typed columns from a parsed wire struct."""
         out = []
         for c in self.columns:
-            if c.name in overrides:
-                out.append(overrides[c.name].cast(c.type).alias(c.name))
-                continue
             field = parsed.getField(c.name)
             if c.kind == "date":
                 value = F.date_from_unix_date(field)
@@ -67,9 +62,10 @@ class TableSpec:
             out.append(value.cast(c.type).alias(c.name))
         return out
 
-    def decode(self, after_json: Column,
-               overrides: dict[str, Column] | None = None) -> list[Column]:
-        return self.decoded_columns(F.from_json(after_json, self.wire_schema()), overrides)
+    def decode(self, after_json: Column) -> Column:
+        """The typed columns of an after-image as one struct; the JSON is parsed once."""
+        parsed = F.array(F.from_json(after_json, self.wire_schema()))
+        return F.get(F.transform(parsed, lambda row: F.struct(*self.decoded_columns(row))), F.lit(0))
 
 
 def _audit() -> tuple[Col, ...]:

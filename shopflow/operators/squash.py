@@ -32,6 +32,9 @@ def live_keys(newest: DataFrame) -> DataFrame:
 def typed_rows(live: DataFrame, table: str) -> DataFrame:
     """Decode the after-images of one table's live keys into typed columns."""
     spec = SPECS[table]
+    # Exploding one element keeps the optimizer from parsing the image again for every column.
+    rows = live.filter(F.col("table_name") == table).select(
+        "pk_value", F.explode(F.array(spec.decode(F.col("after")))).alias("row"))
     # The id column is the routed key, which is what identifies the row.
-    cols = spec.decode(F.col("after"), {spec.pk: F.col("pk_value")})
-    return live.filter(F.col("table_name") == table).select(*cols)
+    return rows.select(*[F.col("pk_value").alias(c) if c == spec.pk else F.col(f"row.{c}")
+                         for c in spec.column_names])

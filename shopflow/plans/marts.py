@@ -195,7 +195,7 @@ def mart_cross_check(spark: SparkSession, root: str) -> DataFrame:
     m = mart.select(F.col("order_date").alias("m_date"), F.col("channel").alias("m_channel"),
                     F.col("order_count").alias("mart_orders"),
                     F.col("total_revenue").alias("mart_revenue"))
-    j = m.join(check, (m.m_date == check.order_date) & m.m_channel.eqNullSafe(check.channel),
+    j = m.join(check, m.m_date.eqNullSafe(check.order_date) & m.m_channel.eqNullSafe(check.channel),
                "full_outer")
     rev_diff = F.abs(F.coalesce("mart_revenue", F.lit(0.0)) - F.coalesce("check_revenue", F.lit(0.0)))
     scale = F.greatest(F.abs(F.coalesce("mart_revenue", F.lit(0.0))),

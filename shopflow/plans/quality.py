@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.money import line_revenue, money_total
-from shopflow.operators.stats import exact_quantiles
+from shopflow.operators.stats import summary_with_quantiles
 from shopflow.sources.tables import read_table
 
 
@@ -186,11 +186,10 @@ def dq_price_ratio(spark: SparkSession, root: str) -> DataFrame:
              .join(customers, "customer_id")
              .select("region", (F.col("unit_price") / F.col("list_price")).alias("ratio"),
                      (F.col("unit_price") != F.col("list_price")).alias("off")))
-    med = exact_quantiles(lines, ["region"], "ratio", {"median_ratio": 0.5})
-    share = lines.groupBy("region").agg(F.count(F.lit(1)).alias("lines"),
-                                        F.avg(F.col("off").cast("double")).alias("share_not_one"))
-    return share.join(med.drop("n"), "region").select("region", "lines", "median_ratio",
-                                                      "share_not_one")
+    return summary_with_quantiles(
+        lines, "region", "ratio", {"median_ratio": 0.5}, F.count(F.lit(1)).alias("lines"),
+        F.avg(F.col("off").cast("double")).alias("share_not_one")).select(
+        "region", "lines", "median_ratio", "share_not_one")
 
 
 def dq_volume_drop(spark: SparkSession, root: str) -> DataFrame:

@@ -4,10 +4,10 @@ A landed line is normally a change envelope
 `{"value":{"op":..,"before":..,"after":..,"source":{"ts_ms":..,"seq":..}}}`.
 `classify_lines` parses each line exactly once and labels it:
 
-    change     parses, value.op is c, u, r or d
-    tombstone  parses, value is null
+    change     one JSON object, value.op is c, u, r or d
+    tombstone  one JSON object whose value is null
     blank      empty or white space
-    malformed  anything else (cut-off text, non-objects, unknown op)
+    malformed  anything else (cut-off text, text behind the object, no value, unknown op)
 
 and adds the table routed from the object key, the event version
 (ts_ms, seq) and the key taken from after.<pk> (c, u, r) or before.<pk> (d).
@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from shopflow.functions.specs import SPECS
 from shopflow.sources.tables import read_table
 
-ENVELOPE_SCHEMA = (
-    "value struct<op string, before string, after string, "
-    "source struct<ts_ms bigint, seq bigint>>, _corrupt string"
-)
+# Versions are read as text, so quoted numbers count as well.
+ENVELOPE_SCHEMA = ("array<struct<value struct<op string, before string, after string, "
+                   "source struct<ts_ms string, seq string>>>>")
 CHANGE_OPS = ["c", "u", "r", "d"]
 KNOWN_TABLES = list(SPECS)
 
@@ -66,28 +65,31 @@ def _pk_expr(table: Column, before: Column, after: Column, op: Column) -> Column
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Parse and label landed lines (see module doc). Keeps the input columns."""
-    parsed = F.from_json("line", ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    # Read as the only element of an array, a line with text behind its object doesn't parse.
+    parsed = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), ENVELOPE_SCHEMA)
     # A one-element explode is a plan barrier: the optimizer cannot inline the
     # parsed struct into every later expression (from_json runs interpreted,
     # so each inlined copy would parse the line again).
     df = (lines.withColumn("table_name", table_of_key(F.col("object_key")))
           .select("*", F.explode(F.array(parsed)).alias("_p")))
-    value = F.col("_p.value")
+    value = F.get("_p", F.lit(0)).getField("value")
     op = value.getField("op")
     blank = F.col("line").isNull() | ~F.col("line").rlike(r"\S")
-    corrupt = F.col("_p").isNull() | F.col("_p._corrupt").isNotNull()
+    # Asked only of the few lines without a usable value: is there a value, and is it null?
+    null_value = (F.array_contains(F.json_object_keys("line"), "value")
+                  & F.get_json_object("line", "$.value").isNull())
     kind = (F.when(blank, "blank")
-            .when(corrupt, "malformed")
-            .when(value.isNull(), "tombstone")
+            .when(F.col("_p").isNull() | (F.size("_p") != 1), "malformed")
             .when(op.isin(*CHANGE_OPS), "change")
+            .when(value.isNull() & null_value, "tombstone")
             .otherwise("malformed"))
     df = df.select(
         *lines.columns,
         "table_name",
         kind.alias("kind"),
         F.when(kind == "change", op).alias("op"),
-        value.getField("source").getField("ts_ms").alias("ts_ms"),
-        value.getField("source").getField("seq").alias("seq"),
+        value.getField("source").getField("ts_ms").try_cast("bigint").alias("ts_ms"),
+        value.getField("source").getField("seq").try_cast("bigint").alias("seq"),
         value.getField("before").alias("before"),
         value.getField("after").alias("after"),
     )

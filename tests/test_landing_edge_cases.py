@@ -88,3 +88,22 @@ def test_quarantine_reasons(spark, lines):
 def test_tombstone_is_classified_not_quarantined(spark, lines):
     kinds = {r.line: r.kind for r in classify_lines(lines).collect()}
     assert kinds['{"value":null}'] == "tombstone"
+
+
+@pytest.mark.parametrize("line,kind", [
+    ("{}", "malformed"), ('{"other":1}', "malformed"), ('{"value":5}', "malformed"), ("[]", "malformed"),
+    ("7", "malformed"), ('{"value":null} more', "malformed"), ('{"value":null}{"value":null}', "malformed"),
+    ('{"value":null},{"value":null}', "malformed"), ("\t", "blank"), (None, "blank"),
+    (' {"value": null} ', "tombstone"), (env("c", cust(1)) + "x", "malformed"), (env("c", cust(1)), "change")])
+def test_only_one_whole_object_with_a_value_counts(spark, line, kind):
+    row = spark.createDataFrame([("oltp.shop.customers/dt=2025-01-01/0-1.jsonl", 1, line, T0)],
+                                "object_key string, line_no int, line string, landed_at timestamp")
+    assert classify_lines(row).first().kind == kind
+
+
+def test_quoted_versions_count_like_numbers(spark):
+    row = spark.createDataFrame([("oltp.shop.customers/dt=2025-01-01/0-1.jsonl", 1,
+                                  env("c", cust(1), ts="1000", seq="12"), T0)],
+                                "object_key string, line_no int, line string, landed_at timestamp")
+    found = classify_lines(row).first()
+    assert (found.kind, found.ts_ms, found.seq, found.pk_value) == ("change", 1000, 12, 1)
