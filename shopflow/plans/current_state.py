@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from shopflow.functions.specs import SPECS, TABLE_ORDER
 from shopflow.functions.timeparts import utc_date, utc_date_of_millis
 from shopflow.operators.squash import live_keys, newest_per_key, typed_rows
-from shopflow.sources.landing import (classify_lines, dt_of_key, landed_changes,
-                                      quarantine_reason, read_landed, table_of_key)
+from shopflow.session import new_work_dir
+from shopflow.sources.landing import (classify_lines, dt_of_key, landed_changes, quarantine_reason,
+                                      read_landed, table_of_key, usable_changes)
+from shopflow.sources.tables import save_table
 
 
 def change_state(spark: SparkSession, root: str, tables: list[str] | None = None,
@@ -35,43 +37,67 @@ def live_table(spark: SparkSession, root: str, table: str, landed_before=None) -
     return typed_rows(live_state(spark, root, [table], landed_before), table)
 
 
-def squash_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """Live keys of all eight tables with the version of their newest change."""
-    return (live_state(spark, root)
-            .select("table_name", "pk_value", "op",
-                    F.col("ts_ms").alias("source_ts_ms"), F.col("seq").alias("source_seq")))
+def refresh_current_state(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+    """Write the squashed state, the eight typed tables and what was skipped below `out`.
 
+    `_state` holds the newest change per key, deletes included. `_skipped` has
+    the raw text of every line that isn't applied, tombstones and other topics
+    included, and `_skip_counts` how many there are per topic and reason.
+    """
+    classified = classify_lines(read_landed(spark, root))
+    skipped = save_table(skipped_lines(classified), out, "_skipped")
+    save_table(skipped.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("line_count")), out, "_skip_counts")
+    changes = usable_changes(classified).select("table_name", "pk_value", "op", "ts_ms", "seq", "after")
+    # A folder per table, so each of the typed tables reads only its own rows.
+    state = save_table(newest_per_key(changes), out, "_state", partition_by=("table_name",))
+    live = live_keys(state)
+    return {t: save_table(typed_rows(live, t), out, t) for t in TABLE_ORDER} | {"_state": state}
+
+
+def squash_current_state(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild and write all eight tables; returns the live keys with the version of their newest change."""
+    written = refresh_current_state(spark, root, out_dir or new_work_dir(spark, "current-state"))
+    return live_keys(written["_state"]).select(
+        "table_name", "pk_value", "op", F.col("ts_ms").alias("source_ts_ms"), F.col("seq").alias("source_seq"))
+
+
+def write_current_table(spark: SparkSession, root: str, table: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild one table from its topic and write it below `out_dir`, beside the lines that were skipped."""
+    out = out_dir or new_work_dir(spark, f"current-{table}")
+    save_table(skipped_lines(classify_lines(read_landed(spark, root, [table]))), out, "_skipped")
+    return save_table(live_table(spark, root, table), out, table)
 
-def current_customers(spark: SparkSession, root: str) -> DataFrame:
-    return live_table(spark, root, "customers")
 
+def current_customers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return write_current_table(spark, root, "customers", out_dir)
 
-def current_products(spark: SparkSession, root: str) -> DataFrame:
-    return live_table(spark, root, "products")
 
+def current_products(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return write_current_table(spark, root, "products", out_dir)
 
-def current_orders(spark: SparkSession, root: str) -> DataFrame:
-    return live_table(spark, root, "orders")
 
+def current_orders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return write_current_table(spark, root, "orders", out_dir)
 
-def current_order_items(spark: SparkSession, root: str) -> DataFrame:
-    return live_table(spark, root, "order_items")
 
+def current_order_items(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return write_current_table(spark, root, "order_items", out_dir)
 
-def current_marketing_spend(spark: SparkSession, root: str) -> DataFrame:
-    return live_table(spark, root, "marketing_spend")
 
+def current_marketing_spend(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return write_current_table(spark, root, "marketing_spend", out_dir)
 
-def current_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return live_table(spark, root, "sessions")
 
+def current_sessions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return write_current_table(spark, root, "sessions", out_dir)
 
-def current_returns(spark: SparkSession, root: str) -> DataFrame:
-    return live_table(spark, root, "returns")
 
+def current_returns(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return write_current_table(spark, root, "returns", out_dir)
 
-def current_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return live_table(spark, root, "inventory")
+
+def current_inventory(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return write_current_table(spark, root, "inventory", out_dir)
 
 
 def quarantined_lines(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
@@ -83,9 +109,17 @@ def quarantined_lines(spark: SparkSession, root: str, lines: DataFrame | None =
             .select("object_key", "line_no", "reason", "line"))
 
 
-def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed line that cannot be applied: blank, malformed, unknown_table, no_key."""
-    return quarantined_lines(spark, root).select("object_key", "line_no", "reason")
+def skipped_lines(classified: DataFrame) -> DataFrame:
+    """Classified lines that no loader applies: bad ones and tombstones."""
+    reason = F.coalesce(quarantine_reason(), F.when(F.col("kind") == "tombstone", "tombstone"))
+    return (classified.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .select("table_name", "object_key", "line_no", "reason", "line", "landed_at"))
+
+
+def quarantine_bad_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write every line that cannot be applied with its raw text: blank, malformed, unknown_table, no_key."""
+    out = out_dir or new_work_dir(spark, "quarantine")
+    return save_table(quarantined_lines(spark, root), out, "_quarantine").select("object_key", "line_no", "reason")
 
 
 def op_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -145,50 +179,54 @@ def data_freshness(spark: SparkSession, root: str, state: DataFrame | None = Non
                     "max_created_at", "max_updated_at"))
 
 
-def mart_data_freshness(spark: SparkSession, root: str) -> DataFrame:
-    return data_freshness(spark, root)
+def mart_data_freshness(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write live rows and newest created_at / updated_at of each table."""
+    return save_table(data_freshness(spark, root), out_dir or new_work_dir(spark, "marts"), "mart_data_freshness")
 
 
-def freshness_report(spark: SparkSession, root: str, now=None) -> DataFrame:
-    """Newest update per table and overall, its age at `now` and a stale flag (> 600 s)."""
-    fresh = (live_state(spark, root)
-             .select("table_name",
-                     F.try_to_timestamp(F.get_json_object("after", "$.updated_at"))
-                     .alias("updated_at"))
-             .groupBy("table_name").agg(F.max("updated_at").alias("max_updated_at")))
+def freshness_report(spark: SparkSession, root: str, now=None, marts_dir: str | None = None) -> DataFrame:
+    """Newest update per table and overall, its age at `now` and a stale flag (> 600 s).
+
+    With the folder of a refresh, the report is about the marts written there
+    and has one more column, marts_refreshed_at.
+    """
+    if marts_dir:
+        mart = spark.read.parquet(f"{marts_dir}/mart_data_freshness")
+        fresh = mart.filter("row_count > 0").select("table_name", "max_updated_at")
+    else:
+        fresh = data_freshness(spark, root).filter("row_count > 0").select("table_name", "max_updated_at")
     overall = fresh.agg(F.max("max_updated_at").alias("max_updated_at")) \
         .select(F.lit("all").alias("table_name"), "max_updated_at")
     now_col = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
     lag = (F.unix_micros(now_col) - F.unix_micros(F.col("max_updated_at"))) / F.lit(1e6)
-    return (fresh.unionByName(overall)
-            .filter(F.col("max_updated_at").isNotNull() | (F.col("table_name") != "all"))
-            .select("table_name", "max_updated_at", lag.alias("lag_seconds"),
-                    (lag > 600).alias("stale")))
+    report = (fresh.unionByName(overall)
+              .filter(F.col("max_updated_at").isNotNull() | (F.col("table_name") != "all"))
+              .select("table_name", "max_updated_at", lag.alias("lag_seconds"),
+                      (lag > 600).alias("stale")))
+    if marts_dir:
+        refreshed = spark.read.parquet(f"{marts_dir}/_refresh").agg(F.max("refreshed_at")).scalar()
+        report = report.withColumn("marts_refreshed_at", refreshed)
+    return report
 
 
 def distinct_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Each change once, whatever object or folder it landed in, with its event date."""
-    ch = landed_changes(spark, root)
-    return (ch.dropDuplicates(["table_name", "pk_value", "ts_ms", "seq"])
-            .withColumn("dt", utc_date_of_millis(F.col("ts_ms"))))
+    """Each change once, with its event date and the first object key that brought it."""
+    return (landed_changes(spark, root).groupBy("table_name", "pk_value", "ts_ms", "seq")
+            .agg(F.min(F.struct("object_key", "op", "before", "after")).alias("c"))
+            .select("table_name", utc_date_of_millis(F.col("ts_ms")).alias("dt"), "pk_value", "c.op", "ts_ms", "seq",
+                    "c.before", "c.after", "c.object_key"))
 
 
 def write_change_archive(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Re-file each distinct change under <out>/table_name=<t>/dt=<event date>/.
+    """Re-file each distinct change under <out>/changes/table_name=<t>/dt=<event date>/.
 
-    Written with dynamic partition overwrite, so a rerun replaces the folders
-    it touches and never appends a second copy. Returns change counts per
-    folder, read back from what was written.
+    The same input always gives the same rows in the same folders. A busy day
+    is written by several tasks. Returns change counts per folder, read back
+    from what was written.
     """
-    from shopflow.session import new_work_dir
-    out = out_dir or new_work_dir(spark, "change-archive")
-    (distinct_changes(spark, root)
-     .select("table_name", "dt", "pk_value", "op", "ts_ms", "seq", "after", "object_key")
-     .repartition("table_name", "dt")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("table_name", "dt").parquet(out))
-    return (spark.read.parquet(out).groupBy("table_name", "dt")
-            .agg(F.count(F.lit(1)).alias("change_count")))
+    filed = distinct_changes(spark, root).hint("rebalance", "table_name", "dt")
+    written = save_table(filed, out_dir or new_work_dir(spark, "change-archive"), "changes", ("table_name", "dt"))
+    return written.groupBy("table_name", "dt").agg(F.count(F.lit(1)).alias("change_count"))
 
 
 # Reference SQL (DuckDB dialect) for the rescan, over a view named landed_changes.

@@ -1,175 +1,198 @@
 """Issue-injection jobs: damage a clean shop the way real pipelines do.
 
-Each job reads the snapshot tables, applies one rewrite from
-`shopflow.operators.rewrites` and returns the damaged rows; `report` rows
-say what was changed. `inject_all_issues` applies all nine in their fixed
-order (null attribution, truncated history, late orders, duplicates, label
-rename, currency change, session sampling, orphans, snapshot outage) and
-returns the issue report.
+Each issue is a function from the shop's tables to a `Damage`: the rewritten
+tables and a report of what was changed. A job writes both below a folder and
+returns the rewritten rows; `inject_all_issues` applies all nine, each to the
+tables that the ones before it left.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import rewrites as rw
-from shopflow.sources.tables import read_snapshot_tables, read_table
+from shopflow.session import new_work_dir
+from shopflow.sources.tables import read_snapshot_tables, save_table
 
-REPORT_SCHEMA = "issue_id string, tables array<string>, rows_changed bigint, detail string"
+Tables = dict[str, DataFrame]
+#: New and copied order ids: written beside the tables of the shop, not one of them.
+COPIES = "_order_copies"
 
 
-def report(spark: SparkSession, issue_id: str, tables: list[str], changed: DataFrame | int,
-           detail: str) -> DataFrame:
-    """One report row; `changed` is a count or a DataFrame whose rows are counted."""
-    if isinstance(changed, int):
-        return spark.createDataFrame([(issue_id, tables, changed, detail)], REPORT_SCHEMA)
-    return changed.agg(F.count(F.lit(1)).alias("rows_changed")).select(
-        F.lit(issue_id).alias("issue_id"), F.array(*[F.lit(t) for t in tables]).alias("tables"),
-        "rows_changed", F.lit(detail).alias("detail"))
+def _rows(df: DataFrame) -> Column:
+    """The number of rows, as a scalar subquery."""
+    return df.agg(F.count(F.lit(1))).scalar()
 
 
-def inject_null_attribution(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Customers with about a tenth of acquisition channels nulled (orders alike)."""
-    c, _ = rw.null_attribution(read_table(spark, root, "customers"),
-                               read_table(spark, root, "shop_orders"), seed)
-    return c.select("customer_id", "signup_date", "region", "acquisition_channel", "email_domain")
+@dataclass(frozen=True)
+class Damage:
+    issue_id: str
+    tables: Tables              # the rewritten ones
+    rows_changed: Column
+    detail: str
 
+    def report(self, spark: SparkSession) -> DataFrame:
+        """One row: issue_id, tables, rows_changed (over all of them) and detail."""
+        names = [F.lit(t) for t in self.tables if t != COPIES]
+        return spark.range(1).select(F.lit(self.issue_id).alias("issue_id"), F.array(*names).alias("tables"),
+                                     self.rows_changed.alias("rows_changed"), F.lit(self.detail).alias("detail"))
 
-def truncate_marketing_history(spark: SparkSession, root: str, end: str = "2025-12-31") -> DataFrame:
-    """Marketing spend without history before end − 240 days."""
-    return rw.truncate_history(read_table(spark, root, "marketing_spend"), end).select(
-        "spend_date", "channel", "spend", "impressions", "clicks")
 
+def missing_attribution(t: Tables, seed: int = 42) -> Damage:
+    c, o = rw.null_attribution(t["customers"], t["shop_orders"], seed)
+    lost = (_rows(c.filter("acquisition_channel is null")) - _rows(t["customers"].filter("acquisition_channel is null"))
+            + _rows(o.filter("channel is null")) - _rows(t["shop_orders"].filter("channel is null")))
+    return Damage("missing_attribution", {"customers": c, "shop_orders": o}, lost,
+                  "about 10 % of acquisition_channel and order channel set to null")
 
-def thin_recent_orders(spark: SparkSession, root: str, end: str = "2025-12-31",
-                       seed: int = 42) -> DataFrame:
-    """Orders kept after dropping about 70 % of the last fourteen days' orders."""
-    kept, _, _ = rw.thin_recent_orders(read_table(spark, root, "shop_orders"),
-                                       read_table(spark, root, "order_items"), end, seed=seed)
-    return kept.select("order_id", "customer_id", "order_date", "status", "channel", "promo_code")
 
+def truncated_marketing_history(t: Tables, end: str = "2025-12-31") -> Damage:
+    kept = rw.truncate_history(t["marketing_spend"], end)
+    return Damage("truncated_marketing_history", {"marketing_spend": kept}, _rows(t["marketing_spend"]) - _rows(kept),
+                  f"rows before {end} minus 240 days removed")
 
-def duplicate_some_orders(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Copies made of about 2 % of orders: new id and the id it copies."""
-    _, _, mapping = rw.duplicate_orders(read_table(spark, root, "shop_orders"),
-                                        read_table(spark, root, "order_items"), seed=seed)
-    return mapping.select("new_order_id", "source_order_id")
 
+def late_arriving_orders(t: Tables, end: str = "2025-12-31", seed: int = 42) -> Damage:
+    orders, items, _ = rw.thin_recent_orders(t["shop_orders"], t["order_items"], end, seed=seed)
+    removed = _rows(t["shop_orders"]) - _rows(orders) + _rows(t["order_items"]) - _rows(items)
+    return Damage("late_arriving_orders", {"shop_orders": orders, "order_items": items}, removed,
+                  "about 70 % of the last 14 days' orders and their lines removed")
 
-def rename_category_after_cutoff(spark: SparkSession, root: str, label: str = "Electronics",
-                                 new_label: str = "Electronics & Gadgets",
-                                 cutoff: str = "2024-12-31") -> DataFrame:
-    return rw.rename_category(read_table(spark, root, "products"), label, new_label,
-                              cutoff).select("product_id", "category", "launch_date")
 
+def duplicate_orders(t: Tables, seed: int = 42) -> Damage:
+    orders, items, copies = rw.duplicate_orders(t["shop_orders"], t["order_items"], seed=seed)
+    return Damage("duplicate_orders", {"shop_orders": orders, "order_items": items, COPIES: copies}, _rows(copies),
+                  "about 2 % of orders copied with their lines under new ids; rows_changed counts orders")
 
-def scale_eu_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Order lines with EU customers' unit prices scaled by 0.91."""
-    items, _ = rw.scale_region_prices(read_table(spark, root, "order_items"),
-                                      read_table(spark, root, "shop_orders"),
-                                      read_table(spark, root, "customers"))
-    return items.select("order_item_id", "order_id", "unit_price", "discount")
 
+def category_schema_drift(t: Tables, label: str = "Electronics", new_label: str = "Electronics & Gadgets",
+                          cutoff: str = "2024-12-31") -> Damage:
+    renamed, is_new = rw.rename_category(t["products"], label, new_label, cutoff), F.col("category") == new_label
+    return Damage("category_schema_drift", {"products": renamed},
+                  _rows(renamed.filter(is_new)) - _rows(t["products"].filter(is_new)),
+                  f"{label} relabelled {new_label} for products launched after {cutoff}")
 
-def sample_recent_sessions(spark: SparkSession, root: str, end: str = "2025-12-31",
-                           seed: int = 42) -> DataFrame:
-    return rw.sample_recent_sessions(read_table(spark, root, "web_sessions"), end, seed=seed) \
-        .select("session_id", "customer_id", "session_date", "channel", "device")
 
+def currency_ambiguity(t: Tables) -> Damage:
+    scaled, hit = rw.scale_region_prices(t["order_items"], t["shop_orders"], t["customers"])
+    return Damage("currency_ambiguity", {"order_items": scaled},
+                  _rows(t["order_items"].join(hit, "order_id", "left_semi")), "EU customers' unit prices scaled by 0.91")
 
-def orphan_some_references(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    items, _ = rw.orphan_references(read_table(spark, root, "order_items"),
-                                    read_table(spark, root, "products"),
-                                    read_table(spark, root, "shop_orders"),
-                                    read_table(spark, root, "customers"), seed=seed)
-    return items.select("order_item_id", "order_id", "product_id")
 
+def session_sampling(t: Tables, end: str = "2025-12-31", seed: int = 42) -> Damage:
+    kept = rw.sample_recent_sessions(t["web_sessions"], end, seed=seed)
+    return Damage("session_sampling", {"web_sessions": kept}, _rows(t["web_sessions"]) - _rows(kept),
+                  "only about 20 % of the last 90 days' sessions kept")
 
-def drop_warehouse_snapshots(spark: SparkSession, root: str, warehouse: str = "DC-EU",
-                             start: str = "2024-06-29") -> DataFrame:
-    return rw.drop_warehouse_window(read_table(spark, root, "inventory_snapshots"),
-                                    warehouse, start).select(
-        "product_id", "warehouse", "snapshot_date", "quantity_on_hand", "quantity_reserved",
-        "reorder_point")
 
+def orphaned_references(t: Tables, seed: int = 42) -> Damage:
+    items, orders = rw.orphan_references(t["order_items"], t["products"], t["shop_orders"], t["customers"], seed=seed)
 
-def inject_all(spark: SparkSession, tables: dict[str, DataFrame], seed: int = 42,
-               end: str = "2025-12-31") -> tuple[dict[str, DataFrame], DataFrame]:
-    """Apply the nine rewrites in order; return damaged tables and the issue report."""
-    t = dict(tables)
-    reports = []
+    def orphans(children: DataFrame, parent: str, key: str) -> Column:
+        return _rows(children.filter(F.col(key).isNotNull()).join(t[parent], key, "left_anti"))
 
-    c, o = rw.null_attribution(t["customers"], t["shop_orders"], seed)
-    reports.append(report(spark, "missing_attribution", ["customers", "shop_orders"],
-                          c.filter(F.col("acquisition_channel").isNull())
-                          .join(t["customers"].filter(F.col("acquisition_channel").isNotNull()),
-                                "customer_id", "left_semi"),
-                          "about 10 % of acquisition_channel and order channel set to null"))
-    t["customers"], t["shop_orders"] = c, o
-
-    before = t["marketing_spend"]
-    t["marketing_spend"] = rw.truncate_history(before, end)
-    reports.append(report(spark, "truncated_marketing_history", ["marketing_spend"],
-                          before.exceptAll(t["marketing_spend"]),
-                          f"rows before {end} minus 240 days removed"))
-
-    kept, items, dropped = rw.thin_recent_orders(t["shop_orders"], t["order_items"], end, seed=seed)
-    t["shop_orders"], t["order_items"] = kept, items
-    reports.append(report(spark, "late_arriving_orders", ["shop_orders", "order_items"], dropped,
-                          "about 70 % of the last 14 days' orders and their lines removed"))
-
-    orders, items, mapping = rw.duplicate_orders(t["shop_orders"], t["order_items"], seed=seed)
-    t["shop_orders"], t["order_items"] = orders, items
-    reports.append(report(spark, "duplicate_orders", ["shop_orders", "order_items"], mapping,
-                          "about 2 % of orders copied with their lines under new ids"))
-
-    renamed = rw.rename_category(t["products"])
-    reports.append(report(spark, "category_schema_drift", ["products"],
-                          renamed.filter(F.col("category") == "Electronics & Gadgets")
-                          .join(t["products"].filter(F.col("category") == "Electronics"),
-                                "product_id", "left_semi"),
-                          "Electronics relabelled for products launched after 2024-12-31"))
-    t["products"] = renamed
-
-    scaled, hit_orders = rw.scale_region_prices(t["order_items"], t["shop_orders"], t["customers"])
-    reports.append(report(spark, "currency_ambiguity", ["order_items"],
-                          t["order_items"].join(hit_orders, "order_id", "left_semi"),
-                          "EU customers' unit prices scaled by 0.91"))
-    t["order_items"] = scaled
-
-    sampled = rw.sample_recent_sessions(t["web_sessions"], end, seed=seed)
-    reports.append(report(spark, "session_sampling", ["web_sessions"],
-                          t["web_sessions"].join(sampled, "session_id", "left_anti"),
-                          "only about 20 % of the last 90 days' sessions kept"))
-    t["web_sessions"] = sampled
-
-    items, orders = rw.orphan_references(t["order_items"], t["products"], t["shop_orders"],
-                                         t["customers"], seed=seed)
-    reports.append(report(spark, "orphaned_references", ["order_items", "shop_orders"],
-                          items.join(t["products"], "product_id", "left_anti"),
-                          "about 1 % of product and customer references point at missing ids"))
-    t["order_items"], t["shop_orders"] = items, orders
-
-    inv = rw.drop_warehouse_window(t["inventory_snapshots"])
-    reports.append(report(spark, "incomplete_inventory_snapshots", ["inventory_snapshots"],
-                          t["inventory_snapshots"].exceptAll(inv),
-                          "DC-EU snapshots removed for 120 days from 2024-06-29"))
-    t["inventory_snapshots"] = inv
-    return t, reduce(DataFrame.unionByName, reports)
-
-
-def inject_all_issues(spark: SparkSession, root: str, out_dir: str | None = None,
-                      seed: int = 42) -> DataFrame:
-    """Damage the shop with all nine issues; optionally write the damaged tables."""
-    damaged, issues = inject_all(spark, read_snapshot_tables(spark, root), seed)
-    if out_dir:
-        for name, df in damaged.items():
-            df.write.mode("overwrite").parquet(f"{out_dir}/{name}.parquet")
-        issues.coalesce(1).write.mode("overwrite").json(f"{out_dir}/_issues")
-    return issues
+    made = (orphans(items, "products", "product_id") - orphans(t["order_items"], "products", "product_id")
+            + orphans(orders, "customers", "customer_id") - orphans(t["shop_orders"], "customers", "customer_id"))
+    return Damage("orphaned_references", {"order_items": items, "shop_orders": orders}, made,
+                  "about 1 % of product and customer references point at missing ids")
+
+
+def incomplete_inventory_snapshots(t: Tables, warehouse: str = "DC-EU", start: str = "2024-06-29") -> Damage:
+    kept = rw.drop_warehouse_window(t["inventory_snapshots"], warehouse, start)
+    return Damage("incomplete_inventory_snapshots", {"inventory_snapshots": kept},
+                  _rows(t["inventory_snapshots"]) - _rows(kept),
+                  f"{warehouse} snapshots removed for 120 days from {start}")
+
+
+def _write(spark: SparkSession, tables: Tables, reports: DataFrame, out_dir: str | None) -> tuple[Tables, DataFrame]:
+    """Write tables and report, and read them back."""
+    out = out_dir or new_work_dir(spark, "issues")
+    written = {name: save_table(df, out, f"{name}.parquet") for name, df in tables.items()}
+    reports.coalesce(1).write.json(f"{out}/_issues")
+    return written, spark.read.schema(reports.schema).json(f"{out}/_issues")
+
+
+def _inject(spark: SparkSession, damage: Damage, out_dir: str | None) -> Tables:
+    return _write(spark, damage.tables, damage.report(spark), out_dir)[0]
+
+
+def inject_null_attribution(spark: SparkSession, root: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Customers with about a tenth of acquisition channels nulled (orders alike)."""
+    written = _inject(spark, missing_attribution(read_snapshot_tables(spark, root), seed), out_dir)
+    return written["customers"].select("customer_id", "signup_date", "region", "acquisition_channel", "email_domain")
+
+
+def truncate_marketing_history(spark: SparkSession, root: str, end: str = "2025-12-31",
+                               out_dir: str | None = None) -> DataFrame:
+    """Marketing spend without history before end − 240 days."""
+    written = _inject(spark, truncated_marketing_history(read_snapshot_tables(spark, root), end), out_dir)
+    return written["marketing_spend"].select("spend_date", "channel", "spend", "impressions", "clicks")
+
+
+def thin_recent_orders(spark: SparkSession, root: str, end: str = "2025-12-31", seed: int = 42,
+                       out_dir: str | None = None) -> DataFrame:
+    """Orders kept after dropping about 70 % of the last fourteen days' orders."""
+    written = _inject(spark, late_arriving_orders(read_snapshot_tables(spark, root), end, seed), out_dir)
+    return written["shop_orders"].select("order_id", "customer_id", "order_date", "status", "channel", "promo_code")
+
+
+def duplicate_some_orders(spark: SparkSession, root: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Copies made of about 2 % of orders: new id and the id it copies."""
+    written = _inject(spark, duplicate_orders(read_snapshot_tables(spark, root), seed), out_dir)
+    return written[COPIES].select("new_order_id", "source_order_id")
+
+
+def rename_category_after_cutoff(spark: SparkSession, root: str, label: str = "Electronics",
+                                 new_label: str = "Electronics & Gadgets", cutoff: str = "2024-12-31",
+                                 out_dir: str | None = None) -> DataFrame:
+    """Products of one category under a new label if launched after a date."""
+    damage = category_schema_drift(read_snapshot_tables(spark, root), label, new_label, cutoff)
+    return _inject(spark, damage, out_dir)["products"].select("product_id", "category", "launch_date")
+
+
+def scale_eu_prices(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Order lines with EU customers' unit prices scaled by 0.91."""
+    written = _inject(spark, currency_ambiguity(read_snapshot_tables(spark, root)), out_dir)
+    return written["order_items"].select("order_item_id", "order_id", "unit_price", "discount")
+
+
+def sample_recent_sessions(spark: SparkSession, root: str, end: str = "2025-12-31", seed: int = 42,
+                           out_dir: str | None = None) -> DataFrame:
+    """Sessions with about a fifth of the last 90 days' kept."""
+    written = _inject(spark, session_sampling(read_snapshot_tables(spark, root), end, seed), out_dir)
+    return written["web_sessions"].select("session_id", "customer_id", "session_date", "channel", "device")
+
+
+def orphan_some_references(spark: SparkSession, root: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Order lines with about 1 % of product ids pointing nowhere (customers of orders alike)."""
+    written = _inject(spark, orphaned_references(read_snapshot_tables(spark, root), seed), out_dir)
+    return written["order_items"].select("order_item_id", "order_id", "product_id")
+
+
+def drop_warehouse_snapshots(spark: SparkSession, root: str, warehouse: str = "DC-EU", start: str = "2024-06-29",
+                             out_dir: str | None = None) -> DataFrame:
+    """Stock snapshots without 120 days of one warehouse."""
+    damage = incomplete_inventory_snapshots(read_snapshot_tables(spark, root), warehouse, start)
+    return _inject(spark, damage, out_dir)["inventory_snapshots"].select(
+        "product_id", "warehouse", "snapshot_date", "quantity_on_hand", "quantity_reserved", "reorder_point")
+
+
+def inject_all_issues(spark: SparkSession, root: str, out_dir: str | None = None, seed: int = 42,
+                      end: str = "2025-12-31") -> DataFrame:
+    """Damage the shop with all nine issues; writes all tables and returns the issue report."""
+    tables, reports = read_snapshot_tables(spark, root), []
+    for issue in (lambda t: missing_attribution(t, seed), lambda t: truncated_marketing_history(t, end),
+                  lambda t: late_arriving_orders(t, end, seed), lambda t: duplicate_orders(t, seed),
+                  category_schema_drift, currency_ambiguity, lambda t: session_sampling(t, end, seed),
+                  lambda t: orphaned_references(t, seed), incomplete_inventory_snapshots):
+        damage = issue(tables)
+        tables |= damage.tables
+        reports.append(damage.report(spark))
+    return _write(spark, tables, reduce(DataFrame.unionByName, reports), out_dir)[1]
 
 
 # Reference SQL (DuckDB dialect) for the deterministic rewrites.

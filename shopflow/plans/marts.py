@@ -16,6 +16,8 @@ from shopflow.functions.money import exact_sum, line_revenue_double, to_double
 from shopflow.plans.current_state import (LANDED_CHANGES_CTE_SQL, data_freshness, live_state,
                                           live_table)
 from shopflow.operators.squash import typed_rows
+from shopflow.session import new_work_dir
+from shopflow.sources.tables import save_table
 
 FACT_COLUMNS = ["order_id", "customer_id", "order_date", "status", "channel", "promo_code",
                 "customer_region", "customer_acquisition_channel", "order_revenue",
@@ -64,9 +66,13 @@ def order_facts(spark: SparkSession, root: str, tables: CurrentTables | None = N
     return order_facts_from(t["orders"], t["order_items"], t["customers"])
 
 
-def fct_cdc_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Order-grain fact over current state; orders without lines or customer kept."""
-    return order_facts(spark, root)
+def _save(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    return save_table(df, out_dir or new_work_dir(df.sparkSession, "marts"), name)
+
+
+def fct_cdc_orders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the order-grain fact over current state; orders without lines or customer kept."""
+    return _save(order_facts(spark, root), out_dir, "fct_cdc_orders")
 
 
 def revenue_by_channel_from(facts: DataFrame) -> DataFrame:
@@ -80,9 +86,9 @@ def revenue_by_channel_from(facts: DataFrame) -> DataFrame:
         to_double(F.round(F.col("_rev") / F.col("order_count"), 2)).alias("avg_order_value"))
 
 
-def mart_revenue_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    """Daily completed orders, revenue and average order value by order channel."""
-    return revenue_by_channel_from(order_facts(spark, root))
+def mart_revenue_by_channel(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write daily completed orders, revenue and average order value by order channel."""
+    return _save(revenue_by_channel_from(order_facts(spark, root)), out_dir, "mart_revenue_by_channel")
 
 
 def customers_by_region_from(customers: DataFrame) -> DataFrame:
@@ -90,9 +96,9 @@ def customers_by_region_from(customers: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("customer_count")))
 
 
-def mart_customers_by_region(spark: SparkSession, root: str) -> DataFrame:
-    """Live customers by region and acquisition channel (nulls are their own group)."""
-    return customers_by_region_from(live_table(spark, root, "customers"))
+def mart_customers_by_region(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write live customers by region and acquisition channel (nulls are their own group)."""
+    return _save(customers_by_region_from(live_table(spark, root, "customers")), out_dir, "mart_customers_by_region")
 
 
 def inventory_current_from(inventory: DataFrame) -> DataFrame:
@@ -104,9 +110,9 @@ def inventory_current_from(inventory: DataFrame) -> DataFrame:
         F.col("snapshot_date").alias("as_of_date"))
 
 
-def mart_inventory_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current stock per product and warehouse with available quantity and reorder flag."""
-    return inventory_current_from(live_table(spark, root, "inventory"))
+def mart_inventory_current(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write current stock per product and warehouse with available quantity and reorder flag."""
+    return _save(inventory_current_from(live_table(spark, root, "inventory")), out_dir, "mart_inventory_current")
 
 
 def metric_over_time_from(facts: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.money import line_revenue, money_total
 from shopflow.operators.stats import summary_with_quantiles
-from shopflow.sources.tables import read_table
+from shopflow.session import new_work_dir
+from shopflow.sources.tables import read_table, save_table
 
 
 def dq_null_attribution(spark: SparkSession, root: str) -> DataFrame:
@@ -115,33 +116,23 @@ def deduplicate_orders(orders: DataFrame, items: DataFrame) -> tuple[DataFrame,
             items.join(copies, "order_id", "left_anti"))
 
 
-def dedup_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Order count and completed revenue before and after removing copies."""
-    orders = read_table(spark, root, "shop_orders")
-    items = read_table(spark, root, "order_items")
+def dedup_orders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write orders and lines without copies; returns order count and completed revenue before and after."""
+    out = out_dir or new_work_dir(spark, "deduplicated")
+    orders, items = read_table(spark, root, "shop_orders"), read_table(spark, root, "order_items")
     kept_orders, kept_items = deduplicate_orders(orders, items)
+    kept_orders = save_table(kept_orders, out, "shop_orders.parquet")
+    kept_items = save_table(kept_items, out, "order_items.parquet")
 
-    def revenue(o: DataFrame, i: DataFrame) -> DataFrame:
+    def revenue(o: DataFrame, i: DataFrame) -> Column:
         done = o.filter(F.col("status") == "completed").select("order_id")
         return done.join(i, "order_id").agg(
-            money_total(line_revenue(F.col("quantity"), F.col("unit_price"), F.col("discount"))))
-
-    parts = [orders.agg(F.count(F.lit(1)).alias("orders_before")),
-             kept_orders.agg(F.count(F.lit(1)).alias("orders_after")),
-             revenue(orders, items).toDF("revenue_before"),
-             revenue(kept_orders, kept_items).toDF("revenue_after")]
-    return reduce(lambda a, b: a.crossJoin(b), parts)
-
-
-def write_deduplicated_orders(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Write the deduplicated orders and lines as Parquet tables below `out_dir`."""
-    orders, items = deduplicate_orders(read_table(spark, root, "shop_orders"),
-                                       read_table(spark, root, "order_items"))
-    paths = {"shop_orders": f"{out_dir}/shop_orders.parquet",
-             "order_items": f"{out_dir}/order_items.parquet"}
-    orders.write.mode("overwrite").parquet(paths["shop_orders"])
-    items.write.mode("overwrite").parquet(paths["order_items"])
-    return paths
+            money_total(line_revenue(F.col("quantity"), F.col("unit_price"), F.col("discount")))).scalar()
+
+    return spark.range(1).select(
+        orders.agg(F.count(F.lit(1))).scalar().alias("orders_before"),
+        kept_orders.agg(F.count(F.lit(1))).scalar().alias("orders_after"),
+        revenue(orders, items).alias("revenue_before"), revenue(kept_orders, kept_items).alias("revenue_after"))
 
 
 def dq_category_drift(spark: SparkSession, root: str) -> DataFrame:

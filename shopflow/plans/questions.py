@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.money import line_revenue, money_total
-from shopflow.sources.tables import read_table
+from shopflow.session import new_work_dir
+from shopflow.sources.tables import read_table, save_table
 
 
 def _rev() -> F.Column:
@@ -247,9 +248,9 @@ def line_facts(spark: SparkSession, root: str, tables: dict[str, DataFrame] | No
         "customer_acquisition_channel", "product_category", "product_subcategory")
 
 
-def fct_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Line-grain fact over the snapshot tables; unmatched references stay null."""
-    return line_facts(spark, root)
+def fct_orders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the line-grain fact over the snapshot tables; unmatched references stay null."""
+    return save_table(line_facts(spark, root), out_dir or new_work_dir(spark, "models"), "fct_orders")
 
 
 # Reference SQL (DuckDB dialect) over views named like the tables.
@@ -502,5 +503,5 @@ def build_question_set(spark: SparkSession, root: str, out_dir: str | None = Non
     for df in rows[1:]:
         out = out.unionByName(df)
     if out_dir:
-        out.coalesce(1).write.mode("overwrite").json(out_dir)
+        out.coalesce(1).write.json(out_dir)
     return out

@@ -2,57 +2,37 @@
 
 Steps, each writing Parquet below the output folder:
 
-1. classify every landed line once; unusable lines go to `_quarantine`
-2. squash usable changes to the newest version per key → `_state`
-   (written, so later steps read a short plan instead of re-parsing JSON)
-3. decode the live keys of each of the eight tables → `<table>`
-4. build the order fact and the marts from the written tables
-5. record the refresh time in `_refresh`
-
-Every table is overwritten, so a rerun over unchanged input rewrites the
-same rows.
+1. squash usable changes to the newest version per key, written as `_state`, and
+   decode its live keys into the eight typed tables; lines that aren't applied
+   go to `_skipped`
+2. build the order fact and the marts from the written tables
+3. record the refresh time in `_refresh`, last of all
+
+Every refresh gets a folder of its own, so readers of the one before aren't
+disturbed. The serving jobs read the folder they are given.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.specs import TABLE_ORDER
-from shopflow.operators.squash import live_keys, newest_per_key, typed_rows
-from shopflow.plans.current_state import data_freshness
+from shopflow.operators.squash import live_keys
+from shopflow.plans.current_state import data_freshness, refresh_current_state
 from shopflow.plans.marts import (customers_by_region_from, inventory_current_from,
                                   order_facts_from, revenue_by_channel_from, time_spine)
 from shopflow.plans.questions import line_facts
 from shopflow.session import new_work_dir
-from shopflow.sources.landing import classify_lines, quarantine_reason, read_landed, usable_changes
-from shopflow.sources.tables import read_snapshot_tables
+from shopflow.sources.tables import read_snapshot_tables, save_table
 
 MART_TABLES = ["fct_cdc_orders", "mart_revenue_by_channel", "mart_customers_by_region",
                "mart_inventory_current", "mart_data_freshness", "time_spine"]
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def refresh_current_state(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
-    """Steps 1-3: quarantine, squash and the eight typed current-state tables."""
-    classified = classify_lines(read_landed(spark, root))
-    (classified.withColumn("reason", quarantine_reason()).filter(F.col("reason").isNotNull())
-     .select("object_key", "line_no", "reason", "line", "landed_at")
-     .write.mode("overwrite").parquet(f"{out}/_quarantine"))
-    changes = usable_changes(classified).select("table_name", "pk_value", "op", "ts_ms", "seq",
-                                                "after")
-    state = _write(newest_per_key(changes).repartition("table_name", "pk_value"),
-                   f"{out}/_state")
-    live = live_keys(state)
-    return {t: _write(typed_rows(live, t), f"{out}/{t}") for t in TABLE_ORDER} | {"_state": state}
-
-
 def refresh_marts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Rescan, write the eight current tables, the order fact, four marts and the calendar.
 
@@ -60,26 +40,35 @@ def refresh_marts(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """
     out = out_dir or new_work_dir(spark, "refresh")
     t = refresh_current_state(spark, root, out)
-    fact = _write(order_facts_from(t["orders"], t["order_items"], t["customers"]),
-                  f"{out}/fct_cdc_orders")
     written = {name: t[name] for name in TABLE_ORDER}
-    written["fct_cdc_orders"] = fact
-    written["mart_revenue_by_channel"] = _write(revenue_by_channel_from(fact),
-                                                f"{out}/mart_revenue_by_channel")
-    written["mart_customers_by_region"] = _write(customers_by_region_from(t["customers"]),
-                                                 f"{out}/mart_customers_by_region")
-    written["mart_inventory_current"] = _write(inventory_current_from(t["inventory"]),
-                                               f"{out}/mart_inventory_current")
-    written["mart_data_freshness"] = _write(data_freshness(spark, root, live_keys(t["_state"])),
-                                            f"{out}/mart_data_freshness")
-    written["time_spine"] = _write(time_spine(spark), f"{out}/time_spine")
-    spark.range(1).select(F.current_timestamp().alias("refreshed_at")) \
-        .write.mode("overwrite").parquet(f"{out}/_refresh")
+
+    def add(name: str, df: DataFrame) -> DataFrame:
+        written[name] = save_table(df, out, name)
+        return written[name]
+
+    fact = add("fct_cdc_orders", order_facts_from(t["orders"], t["order_items"], t["customers"]))
+    add("mart_revenue_by_channel", revenue_by_channel_from(fact))
+    add("mart_customers_by_region", customers_by_region_from(t["customers"]))
+    add("mart_inventory_current", inventory_current_from(t["inventory"]))
+    add("mart_data_freshness", data_freshness(spark, root, live_keys(t["_state"])))
+    add("time_spine", time_spine(spark))
+    save_table(spark.range(1).select(F.current_timestamp().alias("refreshed_at")), out, "_refresh")
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("table_name"), "row_count") for name, df in written.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
+def marts_status(spark: SparkSession, marts_dir: str) -> DataFrame:
+    """Whether each mart of a refresh is there and can be read, with its row count (null if not)."""
+    rows = []
+    for name in MART_TABLES:
+        try:
+            rows.append((name, True, spark.read.parquet(f"{marts_dir}/{name}").count()))
+        except PySparkException:
+            rows.append((name, False, None))
+    return spark.createDataFrame(rows, "table_name string, ready boolean, row_count bigint")
+
+
 # Analyst-facing models over the snapshot tables: name -> source table.
 PASS_THROUGH_MODELS = {
     "stg_customers": "customers", "stg_products": "products", "stg_orders": "shop_orders",

@@ -119,7 +119,10 @@ def semantic_query(spark: SparkSession, root: str,
                    where: str | None = None, order_by: list[str] | str | None = None,
                    limit: int | None = None, facts: DataFrame | None = None,
                    model: SemanticModel = ORDERS_MODEL) -> DataFrame:
-    """Metrics by dimensions through the declared order model."""
+    """Metrics by dimensions through the declared order model.
+
+    `facts` is the written order fact, if there is one; otherwise it is built first.
+    """
     metrics = [m.strip() for m in (metrics.split(",") if isinstance(metrics, str) else metrics) if m.strip()]
     group_by = [g.strip() for g in (group_by.split(",") if isinstance(group_by, str) else group_by) if g.strip()]
     if not metrics:

@@ -3,14 +3,19 @@
 A filter that is absent or empty applies nothing. Paging sorts by
 (order_date, order_id) with a distributed top-N (`TakeOrderedAndProject`);
 only the page itself is numbered on one partition.
+
+Given the folder of a refresh (`marts_dir`), a query reads the mart written
+there and no landed line; otherwise it builds the mart first.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.plans.current_state import live_state, live_table
+from shopflow.plans.current_state import live_table
 from shopflow.plans.marts import (customers_by_region_from, inventory_current_from,
                                   order_facts, revenue_by_channel_from)
 
@@ -19,6 +24,14 @@ def _given(value) -> bool:
     return value is not None and not (isinstance(value, str) and value.strip() == "")
 
 
+def _order_facts(spark: SparkSession, root: str, marts_dir: str | None) -> DataFrame:
+    return spark.read.parquet(f"{marts_dir}/fct_cdc_orders") if marts_dir else order_facts(spark, root)
+
+
+def _current(spark: SparkSession, root: str, marts_dir: str | None, table: str) -> DataFrame:
+    return spark.read.parquet(f"{marts_dir}/{table}") if marts_dir else live_table(spark, root, table)
+
+
 def _as_bool(value) -> bool:
     if isinstance(value, bool):
         return value
@@ -31,9 +44,10 @@ def _as_bool(value) -> bool:
 
 
 def serve_revenue(spark: SparkSession, root: str, channel: str | None = None,
-                  start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+                  start_date: str | None = None, end_date: str | None = None, marts_dir: str | None = None) -> DataFrame:
     """Daily completed revenue by channel, optionally one channel and an inclusive date range."""
-    mart = revenue_by_channel_from(order_facts(spark, root))
+    mart = (spark.read.parquet(f"{marts_dir}/mart_revenue_by_channel") if marts_dir
+            else revenue_by_channel_from(order_facts(spark, root)))
     if _given(channel):
         mart = mart.filter(F.col("channel") == channel)
     if _given(start_date):
@@ -43,9 +57,10 @@ def serve_revenue(spark: SparkSession, root: str, channel: str | None = None,
     return mart.orderBy(F.col("order_date").asc_nulls_last(), F.col("channel").asc_nulls_last())
 
 
-def serve_customers(spark: SparkSession, root: str, region: str | None = None) -> DataFrame:
+def serve_customers(spark: SparkSession, root: str, region: str | None = None,
+                    marts_dir: str | None = None) -> DataFrame:
     """Live customers by region and acquisition channel, optionally one region."""
-    mart = customers_by_region_from(live_table(spark, root, "customers"))
+    mart = customers_by_region_from(_current(spark, root, marts_dir, "customers"))
     if _given(region):
         mart = mart.filter(F.col("region") == region)
     return mart.orderBy(F.col("region").asc_nulls_last(),
@@ -53,9 +68,9 @@ def serve_customers(spark: SparkSession, root: str, region: str | None = None) -
 
 
 def serve_inventory(spark: SparkSession, root: str, warehouse: str | None = None,
-                    needs_reorder=None) -> DataFrame:
+                    needs_reorder=None, marts_dir: str | None = None) -> DataFrame:
     """Current stock positions, optionally one warehouse and one reorder flag value."""
-    mart = inventory_current_from(live_table(spark, root, "inventory"))
+    mart = inventory_current_from(_current(spark, root, marts_dir, "inventory"))
     if _given(warehouse):
         mart = mart.filter(F.col("warehouse") == warehouse)
     if _given(needs_reorder):
@@ -64,13 +79,14 @@ def serve_inventory(spark: SparkSession, root: str, warehouse: str | None = None
 
 
 def orders_page(spark: SparkSession, root: str, status: str | None = None,
-                channel: str | None = None, limit: int = 50, offset: int = 0) -> DataFrame:
+                channel: str | None = None, limit: int = 50, offset: int = 0,
+                marts_dir: str | None = None) -> DataFrame:
     """One page of order facts sorted by (order_date, order_id), with 1-based positions."""
     if not isinstance(limit, int) or not 1 <= limit <= 500:
         raise ValueError("limit must be between 1 and 500")
     if not isinstance(offset, int) or offset < 0:
         raise ValueError("offset must be 0 or more")
-    facts = order_facts(spark, root)
+    facts = _order_facts(spark, root, marts_dir)
     if _given(status):
         facts = facts.filter(F.col("status") == status)
     if _given(channel):
@@ -85,7 +101,8 @@ def orders_page(spark: SparkSession, root: str, status: str | None = None,
 
 def orders_page_after(spark: SparkSession, root: str, after_date: str | None = None,
                       after_id: int | None = None, status: str | None = None,
-                      channel: str | None = None, limit: int = 50) -> DataFrame:
+                      channel: str | None = None, limit: int = 50,
+                      marts_dir: str | None = None) -> DataFrame:
     """The page of order facts that follows a cursor, sorted by (order_date, order_id).
 
     Keyset paging: the cursor is a filter applied before a top-`limit` sort,
@@ -96,7 +113,7 @@ def orders_page_after(spark: SparkSession, root: str, after_date: str | None = N
     """
     if not isinstance(limit, int) or not 1 <= limit <= 500:
         raise ValueError("limit must be between 1 and 500")
-    facts = order_facts(spark, root)
+    facts = _order_facts(spark, root, marts_dir)
     if _given(status):
         facts = facts.filter(F.col("status") == status)
     if _given(channel):
@@ -114,19 +131,15 @@ def orders_page_after(spark: SparkSession, root: str, after_date: str | None = N
                        "order_revenue", "total_quantity", "line_item_count")
 
 
-def order_detail(spark: SparkSession, root: str, order_id: int = 1) -> DataFrame:
+def order_detail(spark: SparkSession, root: str, order_id: int = 1, marts_dir: str | None = None) -> DataFrame:
     """The order fact row of one order id; no row means not found."""
-    return order_facts(spark, root).filter(F.col("order_id") == F.lit(order_id).cast("bigint"))
+    return _order_facts(spark, root, marts_dir).filter(
+        F.col("order_id") == F.lit(order_id).cast("bigint"))
 
 
-def facet_values(spark: SparkSession, root: str) -> DataFrame:
+def facet_values(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
     """Distinct non-null order channels, customer regions and warehouses in current state."""
-    live = live_state(spark, root, ["orders", "customers", "inventory"])
-    field = (F.when(F.col("table_name") == "orders", F.lit("channel"))
-             .when(F.col("table_name") == "customers", F.lit("region"))
-             .when(F.col("table_name") == "inventory", F.lit("warehouse")))
-    value = (F.when(F.col("table_name") == "orders", F.get_json_object("after", "$.channel"))
-             .when(F.col("table_name") == "customers", F.get_json_object("after", "$.region"))
-             .when(F.col("table_name") == "inventory", F.get_json_object("after", "$.warehouse")))
-    return (live.select(field.alias("facet"), value.alias("value"))
-            .filter(F.col("value").isNotNull()).distinct())
+    fields = {"orders": "channel", "customers": "region", "inventory": "warehouse"}
+    values = [_current(spark, root, marts_dir, table).select(F.lit(field).alias("facet"), F.col(field).alias("value"))
+              for table, field in fields.items()]
+    return reduce(DataFrame.unionByName, values).filter(F.col("value").isNotNull()).distinct()

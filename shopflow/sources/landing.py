@@ -108,12 +108,12 @@ def usable_changes(classified: DataFrame) -> DataFrame:
 
 def landed_changes(spark: SparkSession, root: str, tables: list[str] | None = None,
                    landed_before=None) -> DataFrame:
-    """Usable changes: table_name, pk_value, op, ts_ms, seq, after, object_key, landed_at."""
+    """Usable changes: table_name, pk_value, op, ts_ms, seq, before, after, object_key, landed_at."""
     lines = read_landed(spark, root, tables, landed_before)
     ch = usable_changes(classify_lines(lines))
     if tables:
         ch = ch.filter(F.col("table_name").isin(*tables))
-    return ch.select("table_name", "pk_value", "op", "ts_ms", "seq", "after",
+    return ch.select("table_name", "pk_value", "op", "ts_ms", "seq", "before", "after",
                      "object_key", "landed_at")
 
 

@@ -20,6 +20,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def save_table(df: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a table below `folder` and read it back. A table that is already there is an error, never replaced."""
+    df.write.partitionBy(*partition_by).parquet(f"{folder}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+
 def read_snapshot_tables(spark: SparkSession, root: str,
                          names: list[str] | None = None) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in (names or SNAPSHOT_TABLES)}
