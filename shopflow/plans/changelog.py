@@ -9,6 +9,8 @@ written at or after that insert.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -196,76 +198,116 @@ def _lag(key: Column, seed: int, lo: int, hi: int, unit: str) -> Column:
 def tables_to_change_log(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Derive a replayable logical change log from the snapshot tables.
 
-    Inserts land at their domain date 09:00 UTC, 3 % of them 1-10 days late;
-    orders that did not end completed get a status update 1-14 days after
-    their date; 5 % of returns get a refund revision after 2-10 days; 1 % of
-    sessions and returns are deleted 1-30 days later. Which rows and how
-    late follow seeded key hashes. Events are ordered by time and numbered
-    with increasing `seq` (a range-partitioned sort, no single-task step).
+    Rows are inserted at 09:00 UTC of their own date, 3 % of them 1-10 days
+    late, and never before the row they refer to. Later events:
+
+        orders            that didn't end completed were until 1-14 days later
+        products          get their discontinued_date on that date
+        returns           5 % have their refund lowered after 2-10 days
+        marketing_spend   10 % are restated after 3-20 days
+        inventory         every snapshot but a stock's first is an update
+        sessions, returns 1 % are deleted after 1-30 days
+
+    1 % of the events are delivered twice, under the same `seq`. Replaying the log
+    gives back the tables without the deleted rows. Which rows are hit and how
+    late follow seeded key hashes. `seq` grows with event time.
+    """
+    def rows(table: str, pk: str, day: str, parent: DataFrame | None = None, ref: str = "") -> DataFrame:
+        df = read_table(spark, root, table)
+        df = df.select(*[c for c in df.columns if c not in ("created_at", "updated_at")])
+        if pk not in df.columns:
+            df = df.withColumn(pk, F.xxhash64("spend_date", "channel"))
+        own = _at_nine(F.col(day)) + F.when(picked(F.col(pk), seed + 1, 0.03), _lag(F.col(pk), seed + 2, 1, 10, "days")) \
+            .otherwise(F.make_dt_interval())
+        if parent is None:
+            return df.withColumn("_ts", own)
+        return df.join(parent, ref, "left").withColumn(
+            "_ts", F.greatest(own, F.col("_parent_ts") + F.expr("interval 1 second"))).drop("_parent_ts")
+
+    def inserted(df: DataFrame, pk: str) -> DataFrame:
+        return df.groupBy(pk).agg(F.min("_ts").alias("_parent_ts"))
+
+    def later(key: str, day: str, n: int, share: float, lo: int, hi: int) -> Column:
+        """A time lo to hi days after `day` for a share of the keys, else null."""
+        return F.when(picked(F.col(key), seed + n, share), _at_nine(F.col(day)) + _lag(F.col(key), seed + n + 1, lo, hi, "days"))
+
+    customers = rows("customers", "customer_id", "signup_date")
+    of_customer = inserted(customers, "customer_id")
+    orders = rows("shop_orders", "order_id", "order_date", of_customer, "customer_id")
+    of_order = inserted(orders, "order_id")
+    dates = read_table(spark, root, "shop_orders").groupBy("order_id").agg(F.min("order_date").alias("_day"))
+    items = read_table(spark, root, "order_items").join(dates, "order_id", "left").join(of_order, "order_id", "left") \
+        .withColumn("_ts", F.greatest(_at_nine(F.col("_day")), F.col("_parent_ts") + F.expr("interval 1 second"))) \
+        .drop("_day", "_parent_ts")
+    stock = snapshots_to_changes(spark, root).withColumn("inventory_id", F.xxhash64("product_id", "warehouse"))
+    measures = ["snapshot_date", "quantity_on_hand", "quantity_reserved", "reorder_point"]
+
+    parts = [
+        _events("customers", "customer_id", customers),
+        _events("products", "product_id", rows("products", "product_id", "launch_date"),
+                _at_nine(F.col("discontinued_date")), {"discontinued_date": F.lit(None)}),
+        _events("orders", "order_id", orders,
+                F.when(F.col("status") != "completed", _at_nine(F.col("order_date"))
+                       + _lag(F.col("order_id"), seed + 3, 1, 14, "days")), {"status": F.lit("completed")}),
+        _events("order_items", "order_item_id", items),
+        _events("sessions", "session_id", rows("web_sessions", "session_id", "session_date", of_customer, "customer_id"),
+                deleted_at=later("session_id", "session_date", 6, 0.01, 1, 30)),
+        _events("returns", "return_id", rows("product_returns", "return_id", "return_date", of_order, "order_id"),
+                later("return_id", "return_date", 4, 0.05, 2, 10),
+                {"refund_amount": F.round(F.col("refund_amount") / 0.9, 2)},
+                later("return_id", "return_date", 8, 0.01, 1, 30)),
+        _events("marketing_spend", "marketing_spend_id", rows("marketing_spend", "marketing_spend_id", "spend_date"),
+                later("marketing_spend_id", "spend_date", 10, 0.10, 3, 20), {"spend": F.round(F.col("spend") * 0.95, 2)}),
+        stock.select(_at_nine(F.col("snapshot_date")).alias("event_ts"), F.lit("inventory").alias("table_name"), "op",
+                     F.to_json(F.struct("inventory_id")).alias("pk"),
+                     F.when(F.col("op") == "insert", _payload(stock, ["inventory_id", "product_id", "warehouse"] + measures))
+                     .otherwise(_payload(stock, measures)).alias("payload"), F.col("inventory_id").alias("_k"))]
+    ordered = reduce(DataFrame.unionByName, parts).orderBy("event_ts", "table_name", "_k", "op")
+    numbered = ordered.withColumn("seq", F.monotonically_increasing_id())
+    twice = picked(F.struct("_k", "event_ts"), seed + 12, 0.01)
+    return numbered.withColumn("_copy", F.explode(F.when(twice, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1))))) \
+        .select("seq", "event_ts", "table_name", "op", "pk", "payload")
+
+
+def _payload(df: DataFrame, columns: list[str], values: dict[str, Column] | None = None) -> Column:
+    """Columns as they travel: dates as days since 1970-01-01, money as numbers, nulls spelt out."""
+    types, out = dict(df.dtypes), []
+    for c in columns:
+        value = (values or {}).get(c, F.col(c)).cast(types[c])
+        if types[c] == "date":
+            value = F.unix_date(value)
+        elif types[c].startswith("decimal"):
+            value = value.cast("double")
+        out.append(value.alias(c))
+    return F.to_json(F.struct(*out), {"ignoreNullFields": "false"})
+
+
+def _events(table: str, pk: str, df: DataFrame, changed_at: Column | None = None,
+            before: dict[str, Column] | None = None, deleted_at: Column | None = None) -> DataFrame:
+    """Insert, update and delete of each row. `before` holds what columns were until `changed_at`.
+
+    A row inserted after its own change arrives with the final values; a delete
+    always comes last.
     """
-    def encoded(df: DataFrame, day: str) -> DataFrame:
-        return df.withColumn("_day", F.col(day)).withColumn(day, F.unix_date(F.col(day)))
-
-    customers = read_table(spark, root, "customers").select(
-        "customer_id", "signup_date", "region", "acquisition_channel", "email_domain")
-    orders = read_table(spark, root, "shop_orders").select(
-        "order_id", "customer_id", "order_date", "status", "channel", "promo_code")
-    items = read_table(spark, root, "order_items").select(
-        "order_item_id", "order_id", "product_id", "quantity",
-        F.col("unit_price").cast("double").alias("unit_price"),
-        F.col("discount").cast("double").alias("discount"))
-    sessions = read_table(spark, root, "web_sessions").select(
-        "session_id", "customer_id", "session_date", "channel", "device")
-    returns = read_table(spark, root, "product_returns").select(
-        "return_id", "order_id", "return_date", "reason",
-        F.col("refund_amount").cast("double").alias("refund_amount"))
-    items_dated = items.join(orders.select("order_id", F.col("order_date").alias("_day")),
-                             "order_id", "left")
-
-    parts = [_inserts("customers", encoded(customers, "signup_date"), "customer_id", seed),
-             _inserts("orders", encoded(orders, "order_date"), "order_id", seed),
-             _inserts("order_items", items_dated, "order_item_id", seed),
-             _inserts("sessions", encoded(sessions, "session_date"), "session_id", seed),
-             _inserts("returns", encoded(returns, "return_date"), "return_id", seed)]
-    corr = orders.filter(F.col("status") != "completed")
-    parts.append(corr.select(
-        (_at_nine(F.col("order_date")) + _lag(F.col("order_id"), seed + 3, 1, 14, "days"))
-        .alias("event_ts"), F.lit("orders").alias("table_name"), F.lit("update").alias("op"),
-        F.to_json(F.struct("order_id")).alias("pk"),
-        F.to_json(F.struct("status")).alias("payload"), F.col("order_id").alias("_k")))
-    rev = returns.filter(picked(F.col("return_id"), seed + 4, 0.05))
-    parts.append(rev.select(
-        (_at_nine(F.col("return_date")) + _lag(F.col("return_id"), seed + 5, 2, 10, "days"))
-        .alias("event_ts"), F.lit("returns").alias("table_name"), F.lit("update").alias("op"),
-        F.to_json(F.struct("return_id")).alias("pk"),
-        F.to_json(F.struct(F.round(F.col("refund_amount") * 0.9, 2).alias("refund_amount")))
-        .alias("payload"), F.col("return_id").alias("_k")))
-    for table, df, pk, day in [("sessions", sessions, "session_id", "session_date"),
-                               ("returns", returns, "return_id", "return_date")]:
-        gone = df.filter(picked(F.col(pk), seed + 6, 0.01))
-        parts.append(gone.select(
-            (_at_nine(F.col(day)) + _lag(F.col(pk), seed + 7, 1, 30, "days")).alias("event_ts"),
-            F.lit(table).alias("table_name"), F.lit("delete").alias("op"),
-            F.to_json(F.struct(pk)).alias("pk"), F.lit(None).cast("string").alias("payload"),
-            F.col(pk).alias("_k")))
-    log = parts[0]
-    for p in parts[1:]:
-        log = log.unionByName(p)
-    ordered = log.orderBy("event_ts", "table_name", "_k", "op")
-    return ordered.select(F.monotonically_increasing_id().alias("seq"), "event_ts", "table_name",
-                          "op", "pk", "payload")
-
-
-def _inserts(table: str, df: DataFrame, pk: str, seed: int) -> DataFrame:
-    key = F.col(pk)
-    late = picked(key, seed + 1, 0.03)
-    ts = _at_nine(F.col("_day")) + F.when(late, _lag(key, seed + 2, 1, 10, "days")) \
-        .otherwise(F.make_dt_interval())
-    payload = F.to_json(F.struct(*[F.col(c) for c in df.columns if not c.startswith("_")]),
-                        {"ignoreNullFields": "false"})
-    return df.select(ts.alias("event_ts"), F.lit(table).alias("table_name"),
-                     F.lit("insert").alias("op"), F.to_json(F.struct(key.alias(pk))).alias("pk"),
-                     payload.alias("payload"), key.alias("_k"))
+    never, before = F.lit(None).cast("timestamp"), before or {}
+    df = df.withColumns({"_changed": never if changed_at is None else changed_at,
+                         "_deleted": never if deleted_at is None else deleted_at})
+    columns = [c for c in df.columns if not c.startswith("_")]
+    first = {c: F.when(F.col("_changed") > F.col("_ts"), old).otherwise(F.col(c)) for c, old in before.items()}
+    last = F.greatest("_deleted", F.greatest("_ts", "_changed") + F.expr("interval 1 second"))
+
+    def event(ts: Column, op: str, payload: Column) -> Column:
+        return F.struct(ts.alias("event_ts"), F.lit(op).alias("op"), payload.alias("payload"))
+
+    events = [event(F.col("_ts"), "insert", _payload(df, columns, first))]
+    if before:
+        events.append(F.when(F.col("_changed").isNotNull(),
+                             event(F.col("_changed"), "update", _payload(df, list(before)))))
+    if deleted_at is not None:
+        events.append(F.when(F.col("_deleted").isNotNull(), event(last, "delete", F.lit(None).cast("string"))))
+    return df.select(F.explode(F.array_compact(F.array(*events))).alias("e"), F.col(pk).alias("_k")).select(
+        "e.event_ts", F.lit(table).alias("table_name"), "e.op", F.to_json(F.struct(F.col("_k").alias(pk))).alias("pk"),
+        "e.payload", "_k")
 
 
 # Reference SQL (DuckDB dialect) over a view named change_events.
