@@ -2,7 +2,8 @@
 
 A document counts as toxic for its worst words. Which words are insults is
 learnt from labelled documents: words met in several contexts of toxic
-documents and in no clean one. A string-kernel machine generalises from them to
+documents and far more often there than in clean ones, which may quote an insult
+or be mislabelled. A string-kernel machine generalises from them to
 other spellings, and a logistic curve turns a document's worst word into a
 probability.
 """
@@ -30,6 +31,8 @@ CURVE_DOCUMENTS = 500
 HELD_OUT = (5, 0)
 #: Words of one fit: suspected insults, and clean words per mining step.
 FIT_INSULTS, FIT_CLEAN = 1000, 6000
+#: How many times more often an insult occurs in toxic documents, counts smoothed by SMOOTHING.
+INSULT_RATIO, SMOOTHING = 5.0, 0.5
 #: Longest run of characters taken as one word; a longer one is read in overlapping pieces.
 WORD_CHARS = 32
 #: Words whose values a worker remembers.
@@ -71,11 +74,19 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-self.slope * (worst - self.middle)))
 
 
+def _is_insult(stats: pd.DataFrame) -> pd.Series:
+    """Whether a word is so much more frequent in toxic documents that it counts as an insult."""
+    size = stats.toxic_uses.sum() / max(stats.clean_uses.sum(), 1)      # as if both classes were equally large
+    ratio = (stats.toxic_uses + SMOOTHING) / (stats.clean_uses * size + SMOOTHING)
+    return (stats.toxic >= 2) & (ratio >= INSULT_RATIO)
+
+
 def _fit_words(stats: pd.DataFrame) -> WordMachine:
     """Train on word statistics: contexts in toxic and in clean documents."""
     stats = stats.sort_values(["toxic", "word"], ascending=[False, True])
-    insults = stats[(stats.clean == 0) & (stats.toxic >= 2)].head(FIT_INSULTS)
-    clean = stats[stats.clean > 0].sort_values(["clean", "word"], ascending=[False, True])
+    suspected = _is_insult(stats)
+    insults = stats[suspected].head(FIT_INSULTS)
+    clean = stats[(stats.clean > 0) & ~suspected].sort_values(["clean", "word"], ascending=[False, True])
     bent = [w[:i] + c + w[i:] for w in insults.word[:200] for i, c in
             ((len(w) // 3 + 1, "x"), (2 * len(w) // 3, "0"))]
     good = list(insults.word) + bent
@@ -105,17 +116,22 @@ def _fit_curve(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def _word_contexts(labelled: DataFrame) -> DataFrame:
-    """(word, toxic, clean): in how many contexts, told by the word before, each class has a word.
+    """(word, toxic, clean, toxic_uses, clean_uses) of every word.
 
-    Copies of a passage repeat its contexts, so they don't make its words suspicious.
+    toxic and clean say in how many contexts, told by the word before, each class
+    has it. Copies of a passage repeat its contexts, so they don't make its words
+    suspicious. Uses count a context once for each text that has it.
     """
     plain = F.translate(F.lower(F.coalesce("text", F.lit(""))), MARKS, "")
     words = labelled.select("label", F.concat(F.array(F.lit("")), F.split(F.trim(plain), r"\s+")).alias("words"))
-    pairs = words.select("label", F.explode(F.arrays_zip(
-        F.slice("words", F.lit(2), F.size("words")).alias("word"), F.col("words").alias("before"))).alias("pair"))
-    pairs = pairs.where("pair.word <> ''").select("label", "pair.word", "pair.before").distinct()
-    return pairs.groupBy("word").agg(F.count_if(F.col("label") == 1).alias("toxic"),
-                                     F.count_if(F.col("label") == 0).alias("clean"))
+    pair = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")),
+                      lambda before, word: F.concat(before, F.lit(" "), F.coalesce(word, F.lit(""))))
+    pairs = words.select("label", F.explode(F.array_distinct(pair)).alias("pair")).groupBy("label", "pair").count()
+    pairs = pairs.withColumn("word", F.substring_index("pair", " ", -1)).where("word <> ''")
+    toxic, clean = F.col("label") == 1, F.col("label") == 0
+    uses = lambda known: F.sum(F.when(known, F.col("count")).otherwise(0))
+    return pairs.groupBy("word").agg(F.count_if(toxic).alias("toxic"), F.count_if(clean).alias("clean"),
+                                     uses(toxic).alias("toxic_uses"), uses(clean).alias("clean_uses"))
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:

@@ -39,6 +39,15 @@ def test_toxicity_of_new_texts_and_spellings(spark):
     assert left.columns == ["doc_id", "text", "label"] and {r["label"] for r in left.collect()} == {0}
 
 
+def test_insults_in_a_few_clean_documents_stay_insults(spark):
+    rows = texts(1, 200, toxic_text)
+    flipped = [(i, text, 0 if i < 12 else label) for i, text, label in rows]      # six toxic texts labelled clean on purpose
+    model = toxicity.fit(spark.createDataFrame(flipped, SCHEMA))
+    new = texts(2, 60, toxic_text)
+    got = toxicity.score(spark.createDataFrame(new, SCHEMA), model).collect()
+    assert [int(r["toxicity"] >= 0.5) for r in got] == [y for _, _, y in new]
+
+
 def test_quality_of_new_texts(spark):
     model = quality.fit(spark.createDataFrame(texts(1, 200, good_text), SCHEMA), 0.5)
     rows = texts(2, 60, good_text)
