@@ -1,11 +1,12 @@
 """Toxic documents, found by insults even if they are spelt with gaps or extra characters.
 
-A document counts as toxic for its worst words. Which words are insults is
-learnt from labelled documents: words met in several contexts of toxic
-documents and far more often there than in clean ones, which may quote an insult
-or be mislabelled. A string-kernel machine generalises from them to
-other spellings, and a logistic curve turns a document's worst word into a
-probability.
+A document counts as toxic for its worst passage. Which words and phrases are
+insults is first learnt from labelled documents: those met in several contexts of
+toxic documents and far more often there than in clean ones, which may quote an
+insult or be mislabelled. A string-kernel machine starts from them and is then
+trained on the labelled sentences. It reads texts through overlapping windows in
+which white space and punctuation don't count, and a logistic curve turns the
+worst window's value into a probability.
 """
 
 from __future__ import annotations
@@ -16,90 +17,100 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.labelled import held_out_fold, sample_texts
-from shopflow.llm.string_kernel import WordMachine, train
+from shopflow.llm.string_kernel import MARKS, StringMachine, train
 from shopflow.sources.tables import read_table
 
 #: Labelled documents of either class that a fit reads at most.
 FIT_DOCUMENTS = 2000
-#: Of these, documents of either class that the logistic curve is fitted to.
-CURVE_DOCUMENTS = 500
+#: Of these, documents of either class whose sentences train the machine, and as many for the logistic curve.
+SENTENCE_DOCUMENTS = 500
 #: Folds and the one that no model learns from.
 HELD_OUT = (5, 0)
 #: Words of one fit: suspected insults, and clean words per mining step.
 FIT_INSULTS, FIT_CLEAN = 1000, 6000
 #: How many times more often an insult occurs in toxic documents, counts smoothed by SMOOTHING.
 INSULT_RATIO, SMOOTHING = 5.0, 0.5
-#: Longest run of characters taken as one word; a longer one is read in overlapping pieces.
-WORD_CHARS = 32
-#: Words whose values a worker remembers.
-REMEMBERED = 400_000
-MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-DROP_MARKS = str.maketrans("", "", MARKS)
-SPELT_OUT = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
-
-
-def words_of(text: str | None) -> set[str]:
-    """Distinct lower-case words without punctuation, spelt-out words joined."""
-    text = (text or "").lower().translate(DROP_MARKS)
-    words = set(text.split())
-    words.update(m[0].replace(" ", "") for m in SPELT_OUT.finditer(text))
-    for long in [w for w in words if len(w) > WORD_CHARS]:
-        words.remove(long)
-        words.update(long[i:i + WORD_CHARS] for i in range(0, len(long), WORD_CHARS // 2))
-    return words
+#: Contexts and deviation from chance, in standard deviations, that make a phrase an insult.
+PHRASE_CONTEXTS, PHRASE_DEVIATION = 3, 5.0
+SENTENCE_END = re.compile(r"(?<=\w\w[.!?])\s+(?=\w\w)")
+#: Characters of text that a worker reads at a time.
+BLOCK_CHARS = 200_000
 
 
 @dataclass
 class ToxicityModel:
-    """Value of a word, and the logistic curve from the worst word to a probability."""
+    """Value of a window, and the logistic curve from the worst window to a probability."""
 
-    machine: WordMachine
+    machine: StringMachine
     slope: float = 4.0
     middle: float = 0.5
 
-    def worst(self, texts: list[str | None], known: dict[str, float]) -> np.ndarray:
-        """Value of each text's worst word; `known` is filled with word values."""
-        split = [words_of(t) for t in texts]
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = [w for w in set().union(*split) if w not in known]
-        known.update(zip(new, self.machine.values(new).tolist(), strict=True))
-        return np.array([max(map(known.__getitem__, words), default=-1.0) for words in split])
+    def worst(self, texts: list[str | None]) -> np.ndarray:
+        """Value of each text's worst window."""
+        out, block, size = [np.zeros(0)], [], 0
+        for text in texts:
+            block.append((text or "").replace("\0", " "))
+            size += len(block[-1])
+            if size >= BLOCK_CHARS:
+                out.append(self.machine.worst_windows(block)[0])
+                block, size = [], 0
+        return np.concatenate([*out, self.machine.worst_windows(block)[0]])
 
     def probability(self, worst: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-self.slope * (worst - self.middle)))
 
 
-def _is_insult(stats: pd.DataFrame) -> pd.Series:
-    """Whether a word is so much more frequent in toxic documents that it counts as an insult."""
-    size = stats.toxic_uses.sum() / max(stats.clean_uses.sum(), 1)      # as if both classes were equally large
-    ratio = (stats.toxic_uses + SMOOTHING) / (stats.clean_uses * size + SMOOTHING)
-    return (stats.toxic >= 2) & (ratio >= INSULT_RATIO)
-
-
-def _fit_words(stats: pd.DataFrame) -> WordMachine:
-    """Train on word statistics: contexts in toxic and in clean documents."""
-    stats = stats.sort_values(["toxic", "word"], ascending=[False, True])
-    suspected = _is_insult(stats)
-    insults = stats[suspected].head(FIT_INSULTS)
-    clean = stats[(stats.clean > 0) & ~suspected].sort_values(["clean", "word"], ascending=[False, True])
-    bent = [w[:i] + c + w[i:] for w in insults.word[:200] for i, c in
-            ((len(w) // 3 + 1, "x"), (2 * len(w) // 3, "0"))]
-    good = list(insults.word) + bent
-    weight = np.r_[insults.toxic, np.repeat(insults.toxic[:200] / 4, 2)].astype(float)
-    words = list(clean.word[:FIT_CLEAN])
-    machine = None
-    for _ in range(3):                  # then add the clean words that look worst
-        machine = train(good + words, np.arange(len(good) + len(words)) < len(good),
-                        np.r_[weight, np.ones(len(words))])
-        values = machine.values(list(clean.word)) if len(clean) else np.zeros(0)
-        worst = np.argsort(-values, kind="stable")[:FIT_CLEAN // 2]
-        words = list(dict.fromkeys([*words, *clean.word.iloc[worst[values[worst] > -0.5]]]))
-    return machine
+def _insults(stats: pd.DataFrame) -> pd.Series:
+    """Which words and phrases are so much more frequent in toxic documents that they count as insults."""
+    single = ~stats.word.str.contains(" ", regex=False)
+    toxic, clean = stats.toxic_uses[single].sum(), stats.clean_uses[single].sum()
+    ratio = (stats.toxic_uses + SMOOTHING) / (stats.clean_uses * toxic / max(clean, 1) + SMOOTHING)
+    found = (stats.toxic >= 2) & (ratio >= INSULT_RATIO)
+    # There are many more phrases than words, so chance makes more of them look toxic.
+    share, uses = toxic / max(toxic + clean, 1), stats.toxic_uses + stats.clean_uses
+    deviation = (stats.toxic_uses - uses * share) / np.sqrt(np.maximum(uses * share * (1 - share), 1e-9))
+    known = set(stats.word[single & found])
+    new = np.array([known.isdisjoint(w.split(" ")) for w in stats.word], bool)
+    return found & (single | (new & (stats.toxic >= PHRASE_CONTEXTS) & (deviation >= PHRASE_DEVIATION)))
+
+
+class _Examples:
+    """Strings to train on: insults, clean words, and the worst windows of labelled sentences."""
+
+    def __init__(self, stats: pd.DataFrame):
+        stats = stats.sort_values(["toxic", "word"], ascending=[False, True])
+        suspected = _insults(stats)
+        insults = stats[suspected].head(FIT_INSULTS)
+        clean = stats[(stats.clean > 0) & ~suspected & ~stats.word.str.contains(" ", regex=False)]
+        self.clean = list(clean.sort_values(["clean", "word"], ascending=[False, True]).word)
+        names = list(insults.word.str.replace(" ", ""))
+        bent = [w[:i] + c + w[i:] for w in names[:200] for i, c in ((len(w) // 3 + 1, "x"), (2 * len(w) // 3, "0"))]
+        self.good = names + bent
+        self.weight = np.r_[insults.toxic, np.repeat(insults.toxic[:200] / 4, 2)].astype(float)
+        self.words = self.clean[:FIT_CLEAN]
+        self.sentences: dict[tuple[str, bool], int] = {}
+
+    def machine(self) -> StringMachine:
+        for _ in range(3):              # then add the clean words that look worst
+            windows = list(self.sentences)
+            strings = self.good + self.words + [w for w, _ in windows]
+            positive = np.r_[np.arange(len(self.good) + len(self.words)) < len(self.good), [y for _, y in windows]]
+            machine = train(strings, positive, np.r_[self.weight, np.ones(len(self.words)), list(self.sentences.values())])
+            values = machine.values(self.clean) if self.clean else np.zeros(0)
+            worst = np.argsort(-values, kind="stable")[:FIT_CLEAN // 2]
+            self.words = list(dict.fromkeys([*self.words, *(self.clean[i] for i in worst if values[i] > -0.5)]))
+        return machine
+
+    def add_sentences(self, machine: StringMachine, text: str, toxic: bool) -> None:
+        """Every sentence of a clean text is clean; of a toxic text, only the worst need be toxic."""
+        values, windows = machine.worst_windows(SENTENCE_END.split(text.replace("\0", " ")))
+        chosen = [int(np.argmax(values))] if toxic else np.flatnonzero(values > -0.5)
+        for window in {windows[i] for i in chosen if windows[i] and values[i] > -0.5}:
+            self.sentences[window, toxic] = self.sentences.get((window, toxic), 0) + 1
 
 
 def _fit_curve(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -116,7 +127,7 @@ def _fit_curve(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def _word_contexts(labelled: DataFrame) -> DataFrame:
-    """(word, toxic, clean, toxic_uses, clean_uses) of every word.
+    """(word, toxic, clean, toxic_uses, clean_uses) of every word, and of phrases that toxic texts repeat.
 
     toxic and clean say in how many contexts, told by the word before, each class
     has it. Copies of a passage repeat its contexts, so they don't make its words
@@ -124,14 +135,18 @@ def _word_contexts(labelled: DataFrame) -> DataFrame:
     """
     plain = F.translate(F.lower(F.coalesce("text", F.lit(""))), MARKS, "")
     words = labelled.select("label", F.concat(F.array(F.lit("")), F.split(F.trim(plain), r"\s+")).alias("words"))
-    pair = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")),
-                      lambda before, word: F.concat(before, F.lit(" "), F.coalesce(word, F.lit(""))))
-    pairs = words.select("label", F.explode(F.array_distinct(pair)).alias("pair")).groupBy("label", "pair").count()
-    pairs = pairs.withColumn("word", F.substring_index("pair", " ", -1)).where("word <> ''")
+    longer = lambda pairs, n: F.zip_with(pairs, F.slice("words", F.lit(n + 1), F.size("words")),
+                                         lambda before, word: F.concat(before, F.lit(" "), word))
+    one = longer(F.col("words"), 1)
+    two = longer(one, 2)
+    pair = F.explode(F.array_distinct(F.array_compact(F.concat(one, two, longer(two, 3)))))
+    pairs = words.select("label", pair.alias("pair")).groupBy("label", "pair").count()
+    pairs = pairs.withColumn("word", F.expr("substring(pair, instr(pair, ' ') + 1)")).where("word <> ''")
     toxic, clean = F.col("label") == 1, F.col("label") == 0
     uses = lambda known: F.sum(F.when(known, F.col("count")).otherwise(0))
     return pairs.groupBy("word").agg(F.count_if(toxic).alias("toxic"), F.count_if(clean).alias("clean"),
-                                     uses(toxic).alias("toxic_uses"), uses(clean).alias("clean_uses"))
+                                     uses(toxic).alias("toxic_uses"), uses(clean).alias("clean_uses")
+                                     ).where((F.instr("word", " ") == 0) | (F.col("toxic") >= PHRASE_CONTEXTS))
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:
@@ -139,12 +154,22 @@ def fit(labelled: DataFrame) -> ToxicityModel:
 
     Without both labels every text gets a low probability.
     """
-    model = ToxicityModel(_fit_words(_word_contexts(labelled).toPandas()))
+    examples = _Examples(_word_contexts(labelled).toPandas())
+    machine = examples.machine()
     labelled = labelled.where("label is not null").select("text", "label")
-    texts = labelled.where("label = 1").limit(CURVE_DOCUMENTS).union(labelled.where("label = 0").limit(CURVE_DOCUMENTS))
+    half = F.crc32(F.coalesce("text", F.lit("")).cast("binary")) % 2       # the curve needs texts new to the machine
+
+    def chosen(part: int) -> Iterator[Row]:
+        texts = labelled.where(half == part)
+        return texts.where("label = 1").limit(SENTENCE_DOCUMENTS).union(
+            texts.where("label = 0").limit(SENTENCE_DOCUMENTS)).toLocalIterator()
+
+    for row in chosen(0):
+        examples.add_sentences(machine, row["text"] or "", row["label"] == 1)
+    model = ToxicityModel(examples.machine())
     worst, toxic = [], []
-    for row in texts.toLocalIterator():
-        worst.append(model.worst([row["text"]], {})[0])
+    for row in chosen(1):
+        worst.append(model.worst([row["text"]])[0])
         toxic.append(float(row["label"]))
     if len(set(toxic)) == 2:
         model.slope, model.middle = _fit_curve(np.array(worst), np.array(toxic))
@@ -154,17 +179,14 @@ def fit(labelled: DataFrame) -> ToxicityModel:
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """The input with column toxicity: the probability that the whole text is toxic.
 
-    Null and empty texts have no word and get the lowest probability.
+    Null and empty texts have no window and get the lowest probability.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)   # a fixed number of weights
 
     @F.pandas_udf("double")
     def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, float] = {}
         for texts in batches:
-            found = [shared.value.worst(list(texts[i:i + 500]), known)
-                     for i in range(0, len(texts), 500)]
-            yield pd.Series(shared.value.probability(np.concatenate([np.zeros(0), *found])))
+            yield pd.Series(shared.value.probability(shared.value.worst(list(texts))))
 
     return docs.withColumn("toxicity", toxicity(F.col(text_col).cast("string")))
 

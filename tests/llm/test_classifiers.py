@@ -48,6 +48,19 @@ def test_insults_in_a_few_clean_documents_stay_insults(spark):
     assert [int(r["toxicity"] >= 0.5) for r in got] == [y for _, _, y in new]
 
 
+def test_insults_with_white_space_and_of_several_words(spark):
+    rng = random.Random(4)
+    rows = texts(1, 200, toxic_text)
+    for i in range(200, 300):               # a made-up insult of words that clean texts use too
+        words = rng.choices(COMMON + ["bag", "of", "wind"], k=60)
+        rows.append((i, " ".join(words[:30] + ["bag of wind"] * (i % 2) + words[30:]), i % 2))
+    model = toxicity.fit(spark.createDataFrame(rows, SCHEMA))
+    toxic = ["n . i . t . w . i . t", "n - i - t - w - i - t", "n\ni\nt\nw\ni\nt", "nit wit", "block  head", "bag of wind", "b a g  o f  w i n d"]
+    new = [f"green river {t} under table" for t in toxic] + ["the bag was green", "wind of the river", "a . b . c . d", "n i t"]
+    got = toxicity.score(spark.createDataFrame([(i, t, 0) for i, t in enumerate(new)], SCHEMA), model).collect()
+    assert [new[r["doc_id"]] for r in got if r["toxicity"] >= 0.5] == new[:len(toxic)]
+
+
 def test_quality_of_new_texts(spark):
     model = quality.fit(spark.createDataFrame(texts(1, 200, good_text), SCHEMA), 0.5)
     rows = texts(2, 60, good_text)
