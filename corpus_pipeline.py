@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.llm import bpe, decontaminate, exact_dedup, simhash, toxicity
 from shopflow.session import new_work_dir
@@ -38,8 +39,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """doc_id and token ids of every document."""
-    return bpe.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """doc_id, token ids and a digest of the text they decode to, which shows that nothing was lost."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    decoded = bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer)
+    return decoded.select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 STAGES = [

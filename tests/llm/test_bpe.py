@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shopflow.llm import bpe
 
 
@@ -37,3 +39,11 @@ def test_ids_that_spell_no_text(spark, path):
     table = spark.createDataFrame([(x,) for x in lists], "ids array<int>")
     for row in bpe.decode_ids(table, path).collect():
         assert row["text"] == whole.decode(row["ids"] or [], skip_special_tokens=False)
+
+
+def test_corpus_tokens_come_with_the_digest_of_their_text(spark):
+    texts = ["a bed, été 漢字\n", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = corpus_pipeline.tokenize(spark, docs, "").collect()
+    assert {r["doc_id"]: r["decoded_sha256"] for r in rows} == {
+        i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
