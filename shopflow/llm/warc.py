@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -87,12 +88,12 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[Files]:
         store, root = fs.FileSystem.from_uri(self.path)
         found = store.get_file_info(fs.FileSelector(root, recursive=True))
-        groups, size = [], FILE_GROUP_BYTES
+        groups, size = [], 0
         for file in sorted(found, key=lambda f: f.path):
             hidden = any(part.startswith(("_", ".")) for part in file.path[len(root):].split("/"))
             if file.type != fs.FileType.File or hidden or not file.path.endswith((".warc", ".warc.gz")):
                 continue
-            if size + file.size > FILE_GROUP_BYTES:
+            if not groups or size + file.size > FILE_GROUP_BYTES:
                 groups.append(Files([]))
                 size = 0
             groups[-1].paths.append(file.path)
@@ -171,8 +172,12 @@ class Written(WriterCommitMessage):
     name: str
 
 
+def _with_file(messages: list[Written | None]) -> list[Written]:
+    return [m for m in messages if m and m.name]
+
+
 class WarcWriter(DataSourceArrowWriter):
-    """Each task writes one file under a hidden name; the commit gives the successful ones their own."""
+    """Each task with rows writes one file under a hidden name; the commit gives the successful ones their own."""
 
     def __init__(self, path: str):
         self.path = path
@@ -184,21 +189,24 @@ class WarcWriter(DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         store, root = self._folder()
         store.create_dir(root, recursive=True)
+        rows = (row for batch in iterator for row in batch.to_pylist())
+        first = next(rows, None)
+        if first is None:
+            return Written("")
         name = f"{uuid.uuid4().hex}.warc.gz"
         with store.open_output_stream(f"{root}/.{name}", compression=None) as out:
-            for batch in iterator:
-                for row in batch.to_pylist():
-                    out.write(gzip.compress(_record(row), 4))
+            for row in chain([first], rows):
+                out.write(gzip.compress(_record(row), 4))
         return Written(name)
 
     def commit(self, messages: list[Written | None]) -> None:
         store, root = self._folder()
-        for message in filter(None, messages):
+        for message in _with_file(messages):
             store.move(f"{root}/.{message.name}", f"{root}/{message.name}")
 
     def abort(self, messages: list[Written | None]) -> None:
         store, root = self._folder()
-        for message in filter(None, messages):
+        for message in _with_file(messages):
             store.delete_file(f"{root}/.{message.name}")
 
 
@@ -276,7 +284,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The page records of an archive folder.
 
     page_id, payload_bytes, payload_digest, record_type, refers_to (a page_id),
-    url and intact (whether a stored payload has the digest that its header states).
+    url (as stored: control characters, spaces and non-ASCII letters percent-encoded)
+    and intact (whether a stored payload has the digest that its header states).
     """
     register(spark)
     records = spark.read.format("warc").load(folder).where(F.col("record_type").isin("response", "revisit"))

@@ -57,3 +57,13 @@ def test_plain_files_and_no_pages(spark, folder, tmp_path):
     empty = str(tmp_path / "empty")
     warc.write_archives(warc.page_records(spark.createDataFrame([], "page_id long, url string, html string")), empty)
     assert warc.archived_pages(spark, empty).count() == 0
+
+
+def test_tasks_without_rows_leave_no_file(spark, tmp_path):
+    path = str(tmp_path / "few")
+    few = spark.createDataFrame(PAGES[:2], "page_id long, url string, html string")
+    records = warc.page_records(few).repartition(7, "record_id")       # most of the seven tasks get no row
+    warc.write_archives(records, path)
+    assert 1 <= len(os.listdir(path)) <= 2 and all(os.path.getsize(f"{path}/{f}") for f in os.listdir(path))
+    (tmp_path / "few" / "0.warc.gz").touch()                           # an empty archive of somebody else
+    assert sorted(r["page_id"] for r in warc.archived_pages(spark, path).collect()) == [1, 5]
