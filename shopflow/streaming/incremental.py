@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopflow.session import new_work_dir
 from shopflow.sources.landing import read_landed
-from shopflow.streaming.store import RunStore
+from shopflow.streaming.store import RunStore, store_summary
 
 
 class IncrementalLoader:
@@ -28,10 +28,10 @@ class IncrementalLoader:
 
         An object is visible once its last line has landed, so it is taken whole.
         """
-        objects = landed.groupBy("object_key").agg(F.max("landed_at").alias("landed_at"))
+        unseen = landed.join(self.store.ledger().select("object_key"), "object_key", "left_anti")
+        new = unseen.groupBy("object_key").agg(F.max("landed_at").alias("landed_at"))
         if visible_before is not None:
-            objects = objects.filter(F.col("landed_at") < visible_before)
-        new = objects.join(self.store.ledger().select("object_key"), "object_key", "left_anti")
+            new = new.filter(F.col("landed_at") < visible_before)
         # The run's object list (one row per new object) feeds several writes.
         new = new.select("object_key", F.current_timestamp().alias("processed_at")).persist()
         try:
@@ -75,3 +75,18 @@ def incremental_load(spark: SparkSession, root: str, landed_before=None,
     loader.run_once(landed)
     loader.run_once(landed)
     return state_version(loader.store.live())
+
+
+def compact_load_store(spark: SparkSession, root: str, landed_before=None, store_dir: str | None = None) -> DataFrame:
+    """Load the objects landed before a time, compact, load the rest, compact again; what the store then holds.
+
+    The time defaults to the median landing time; it changes nothing in the result.
+    """
+    landed = read_landed(spark, root)
+    cut = (landed.agg(F.percentile_approx("landed_at", 0.5, 10_000)).scalar()
+           if landed_before is None else F.lit(landed_before).cast("timestamp"))
+    loader = IncrementalLoader(spark, store_dir or new_work_dir(spark, "compacted"))
+    for until in (cut, None):
+        loader.run_once(landed, until)
+        loader.store.compact()
+    return store_summary(loader.store)

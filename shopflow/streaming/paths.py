@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.specs import TABLE_ORDER
+from shopflow.plans.current_state import live_state
 from shopflow.plans.verify import images_equal
+from shopflow.session import new_work_dir
+from shopflow.sources.landing import read_landed
+from shopflow.streaming.incremental import IncrementalLoader
+from shopflow.streaming.stream import drained
 
 KEYS = ["table_name", "pk_value"]
 
@@ -39,3 +44,13 @@ def compare_states(spark: SparkSession, rescan: DataFrame, incremental: DataFram
         "table_name", *[F.coalesce(c, z).alias(c) for c in
                         ["rescan_rows", "incremental_rows", "stream_rows", "mismatched_rows"]])
     return out.withColumn("agree", F.col("mismatched_rows") == 0)
+
+
+def paths_agree(spark: SparkSession, root: str) -> DataFrame:
+    """Load the same landed changes by rescan, in two increments and as a stream, and compare the three."""
+    landed = read_landed(spark, root)
+    increments = IncrementalLoader(spark, new_work_dir(spark, "paths-incremental"))
+    increments.run_once(landed, landed.agg(F.percentile_approx("landed_at", 0.5, 10_000)).scalar())
+    increments.run_once(landed)
+    stream = drained(spark, root, new_work_dir(spark, "paths-stream"))
+    return compare_states(spark, live_state(spark, root), increments.store.live(), stream.store.live())

@@ -1,9 +1,9 @@
 """Continuous loader: the landing zone read as a Structured Streaming source.
 
 Each micro-batch is applied through `foreachBatch` as one run of the
-`RunStore`, keyed by the batch id: offsets and the batch id are tracked by
-the streaming checkpoint, and a batch replayed after a crash rewrites the
-same run partition, so a restart neither loses nor double-applies changes.
+`RunStore`, numbered by the batch id: offsets and the batch id are tracked by
+the streaming checkpoint, and a batch replayed after a crash takes the place of
+the run it repeats, so a restart neither loses nor double-applies changes.
 No watermark is used: a change is never dropped for being late, it simply
 loses to any newer version of its key when state is read.
 
@@ -26,7 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.functions.specs import TABLE_ORDER
 from shopflow.operators.squash import typed_rows
-from shopflow.session import path_exists
+from shopflow.session import new_work_dir, path_exists
+from shopflow.sources.tables import save_table, table_path
+from shopflow.sources.versions import Versions
+from shopflow.streaming.incremental import state_version
 from shopflow.streaming.store import RunStore
 
 LANDED_SCHEMA = "object_key string, line_no int, line string, landed_at timestamp"
@@ -71,13 +74,16 @@ def first_start(spark: SparkSession, folder: str) -> datetime:
 class StreamLoader:
     """Keeps current state of all tables from a landing stream."""
 
-    def __init__(self, spark: SparkSession, store_dir: str, checkpoint_dir: str):
+    def __init__(self, spark: SparkSession, store_dir: str, checkpoint_dir: str, store: type[RunStore] = RunStore,
+                 compact_after: int = 50):
         self.spark = spark
-        self.store = RunStore(spark, store_dir)
-        self.checkpoint_dir = checkpoint_dir
+        self.store = store(spark, store_dir)
+        self.checkpoint_dir, self.compact_after = checkpoint_dir, compact_after
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self.store.write_run(int(batch_id), batch, "stream")
+        if self.store.runs_since_snapshot() >= self.compact_after:
+            self.store.compact()
 
     def start(self, stream: DataFrame, processing_time: str | None = None,
               available_now: bool = False) -> StreamingQuery:
@@ -115,11 +121,31 @@ class StreamLoader:
         finally:
             query.stop()
 
-    def publish_tables(self, out_dir: str) -> dict[str, str]:
-        """Write the typed current-state table of each source table."""
-        live = self.store.live()
-        paths = {}
+    def publish_tables(self, out_dir: str) -> str:
+        """Write the typed table of each source table, and line counts per table and op, as a new version."""
+        versions = Versions(self.spark, out_dir)
+        out, live = versions.begin(), self.store.live()
         for table in TABLE_ORDER:
-            paths[table] = f"{out_dir.rstrip('/')}/{table}"
-            typed_rows(live, table).write.mode("overwrite").parquet(paths[table])
-        return paths
+            save_table(typed_rows(live, table), out, table)
+        save_table(self.store.committed("counts").groupBy("table_name", "op").agg(F.sum("line_count").alias("line_count")), out, "_counts")
+        versions.commit(out)
+        return out
+
+
+def drained(spark: SparkSession, root: str, folder: str, store: type[RunStore] = RunStore) -> StreamLoader:
+    """A loader below `folder` that has read the landed_changes table as a stream to its end."""
+    loader = StreamLoader(spark, f"{folder}/store", f"{folder}/checkpoint", store)
+    # As a pattern the path may name one file or a folder of files.
+    loader.drain(landing_stream(spark, f"{table_path(root, 'landed_changes')[:-1]}[t]"))
+    return loader
+
+
+def stream_current_state(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load the landed changes as a stream, write the typed tables and return the live keys with their version.
+
+    Called again with the same `out_dir`, it goes on where it stopped.
+    """
+    out = out_dir or new_work_dir(spark, "stream-state")
+    loader = drained(spark, root, out)
+    loader.publish_tables(f"{out}/tables")
+    return state_version(loader.store.live())
