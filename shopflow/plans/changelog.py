@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.json_text import json_map
 from shopflow.operators.rewrites import picked
 from shopflow.operators.windows import next_in_order
 from shopflow.sources.tables import read_table
@@ -47,7 +48,7 @@ def replay_events(events: DataFrame) -> DataFrame:
     # Last value of each written column; an event writing nothing keeps a null
     # cell so that it still counts for updated_at.
     cells = (applied.select(*keys, "_pos", "event_ts",
-                            F.explode_outer(F.from_json("payload", MAP)).alias("c", "v"))
+                            F.explode_outer(json_map(F.col("payload"))).alias("c", "v"))
              .groupBy(*keys, "c").agg(F.max_by("v", "_pos").alias("v"),
                                       F.max_by("event_ts", "_pos").alias("_ts"),
                                       F.max("_pos").alias("_p")))

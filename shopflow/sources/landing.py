@@ -45,6 +45,23 @@ def read_landed(spark: SparkSession, root: str, tables: list[str] | None = None,
     return df
 
 
+def read_objects(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The lines of landed `.jsonl` objects, all date folders, as the landed_changes table has them.
+
+    The object key is the path from the topic on, the landing time the file's
+    modification time; lines aren't numbered.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl").text(landing_dir)
+    return object_lines(text)
+
+
+def object_lines(text: DataFrame) -> DataFrame:
+    """Landed lines from text files read in batch or as a stream."""
+    return text.select(F.regexp_extract(F.col("_metadata.file_path"), r"(oltp\.shop\.[^/]+/dt=[^/]+/[^/]+)$", 1).alias("object_key"),
+                       F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"),
+                       F.col("_metadata.file_modification_time").alias("landed_at"))
+
+
 def table_of_key(key: Column) -> Column:
     """Text between 'oltp.shop.' and the next '/' of an object key ('' if none)."""
     return F.regexp_extract(key, r"oltp\.shop\.([^/]*)/", 1)

@@ -18,6 +18,8 @@ then on a run reads that and what came after it, not all history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +30,13 @@ from shopflow.sources.versions import Version, Versions
 STATE_COLUMNS = ["table_name", "pk_value", "op", "ts_ms", "seq", "after"]
 
 
-class RunStore:
-    SCHEMAS = {
-        "updates": "table_name string, pk_value bigint, op string, ts_ms bigint, seq bigint, after string",
-        "ledger": "object_key string, processed_at timestamp",
-        "lag": "loader string, table_name string, op string, pk_value bigint, source_commit_ts timestamp, "
-               "consumed_at timestamp, lag_seconds double",
-        "quarantine": "object_key string, line_no int, reason string, line string",
-        "counts": "table_name string, op string, line_count bigint"}
+class Runs:
+    """Numbered runs with one folder per part, some of which snapshots fold up."""
+
+    #: Columns of each part.
+    SCHEMAS: dict[str, str] = {}
     #: How the rows of a part are folded into a snapshot. Other parts are logs and stay as written.
-    FOLDS = {"updates": newest_per_key,
-             "ledger": lambda rows: rows.groupBy("object_key").agg(F.min("processed_at").alias("processed_at"))}
+    FOLDS: dict[str, Callable[[DataFrame], DataFrame]] = {}
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
@@ -64,6 +62,39 @@ class RunStore:
             return self.spark.createDataFrame([], self.SCHEMAS[part])
         return self.spark.read.schema(self.SCHEMAS[part]).parquet(*[f"{self.versions.path(v)}/{part}" for v in use])
 
+    def compact(self) -> None:
+        """Fold all runs so far into a snapshot. Readers see the runs or the snapshot, never a mixture."""
+        base, runs = self._history()
+        last = max(runs, default=-1)
+        if last < 0 or (base and base.number >= last):
+            return
+        folder = self.versions.begin()
+        for part, fold in self.FOLDS.items():
+            self._save(fold(self.committed(part, last + 1)), folder, part)
+        self.versions.commit(folder, last, "base")
+
+    def runs_since_snapshot(self) -> int:
+        base, runs = self._history()
+        return sum(n > (base.number if base else -1) for n in runs)
+
+    def _save(self, df: DataFrame, folder: str, part: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{part}")
+        return self.spark.read.schema(self.SCHEMAS[part]).parquet(f"{folder}/{part}")
+
+
+class RunStore(Runs):
+    """What the loaders of landed changes keep."""
+
+    SCHEMAS = {
+        "updates": "table_name string, pk_value bigint, op string, ts_ms bigint, seq bigint, after string",
+        "ledger": "object_key string, processed_at timestamp",
+        "lag": "loader string, table_name string, op string, pk_value bigint, source_commit_ts timestamp, "
+               "consumed_at timestamp, lag_seconds double",
+        "quarantine": "object_key string, line_no int, reason string, line string",
+        "counts": "table_name string, op string, line_count bigint"}
+    FOLDS = {"updates": newest_per_key,
+             "ledger": lambda rows: rows.groupBy("object_key").agg(F.min("processed_at").alias("processed_at"))}
+
     def state(self, before: int | None = None) -> DataFrame:
         """Newest change per key (deletes kept as markers)."""
         return newest_per_key(self.committed("updates", before))
@@ -112,25 +143,6 @@ class RunStore:
     def derive(self, newest: DataFrame, run: int, folder: str) -> None:
         """For stores that keep more: write further parts of a run from its newest changes."""
 
-    def compact(self) -> None:
-        """Fold all runs so far into a snapshot. Readers see the runs or the snapshot, never a mixture."""
-        base, runs = self._history()
-        last = max(runs, default=-1)
-        if last < 0 or (base and base.number >= last):
-            return
-        folder = self.versions.begin()
-        for part, fold in self.FOLDS.items():
-            self._save(fold(self.committed(part, last + 1)), folder, part)
-        self.versions.commit(folder, last, "base")
-
-    def runs_since_snapshot(self) -> int:
-        base, runs = self._history()
-        return sum(n > (base.number if base else -1) for n in runs)
-
-    def _save(self, df: DataFrame, folder: str, part: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{part}")
-        return self.spark.read.schema(self.SCHEMAS[part]).parquet(f"{folder}/{part}")
-
 
 def store_summary(store: RunStore) -> DataFrame:
     """Per table with landed objects: how many were applied, and its live and deleted keys."""
@@ -143,4 +155,4 @@ def store_summary(store: RunStore) -> DataFrame:
         "table_name", "object_count", F.coalesce("live_rows", zero).alias("live_rows"), F.coalesce("deleted_keys", zero).alias("deleted_keys"))
 
 
-__all__ = ["RunStore", "STATE_COLUMNS", "store_summary"]
+__all__ = ["RunStore", "Runs", "STATE_COLUMNS", "store_summary"]

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.functions.specs import TABLE_ORDER
 from shopflow.operators.squash import typed_rows
 from shopflow.session import new_work_dir, path_exists
+from shopflow.sources.landing import object_lines
 from shopflow.sources.tables import save_table, table_path
 from shopflow.sources.versions import Versions
 from shopflow.streaming.incremental import state_version
@@ -50,13 +51,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
     if fmt == "parquet":
         df = reader.schema(LANDED_SCHEMA).parquet(root)
     elif fmt == "text":
-        raw = (reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl")
-               .text(root))
-        path = F.col("_metadata.file_path")
-        df = raw.select(F.regexp_extract(path, r"(oltp\.shop\.[^/]+/dt=[^/]+/[^/]+)$", 1)
-                        .alias("object_key"), F.lit(None).cast("int").alias("line_no"),
-                        F.col("value").alias("line"),
-                        F.col("_metadata.file_modification_time").alias("landed_at"))
+        df = object_lines(reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl").text(root))
     else:
         raise ValueError(f"unknown landing format {fmt!r}")
     if since is not None:
