@@ -19,6 +19,7 @@ from shopflow.session import new_work_dir
 from shopflow.sources.landing import (classify_lines, dt_of_key, landed_changes, quarantine_reason,
                                       read_landed, table_of_key, usable_changes)
 from shopflow.sources.tables import save_table
+from shopflow.sources.versions import read_written, result_versions
 
 
 def change_state(spark: SparkSession, root: str, tables: list[str] | None = None,
@@ -37,35 +38,55 @@ def live_table(spark: SparkSession, root: str, table: str, landed_before=None) -
     return typed_rows(live_state(spark, root, [table], landed_before), table)
 
 
-def refresh_current_state(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
-    """Write the squashed state, the eight typed tables and what was skipped below `out`.
+def write_classified(spark: SparkSession, root: str, out: str, tables: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse each landed line once; returns the usable changes and, written as `_skipped`, the other lines.
 
-    `_state` holds the newest change per key, deletes included. `_skipped` has
-    the raw text of every line that isn't applied, tombstones and other topics
-    included, and `_skip_counts` how many there are per topic and reason.
+    `_skip_counts` has how many were skipped per topic and reason, tombstones and
+    other topics included.
     """
-    classified = classify_lines(read_landed(spark, root))
+    lines = classify_lines(read_landed(spark, root, tables))
+    usable = F.coalesce((F.col("kind") == "change") & F.col("known") & F.col("pk_value").isNotNull(), F.lit(False))
+    classified = save_table(lines.select(
+        "table_name", "kind", "known", "op", "ts_ms", "seq", "pk_value", "after", "object_key", "line_no", "landed_at",
+        F.when(~usable, F.col("line")).alias("line")), out, "_classified")
     skipped = save_table(skipped_lines(classified), out, "_skipped")
     save_table(skipped.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("line_count")), out, "_skip_counts")
-    changes = usable_changes(classified).select("table_name", "pk_value", "op", "ts_ms", "seq", "after")
+    return usable_changes(classified).select("table_name", "pk_value", "op", "ts_ms", "seq", "after"), skipped
+
+
+def refresh_current_state(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+    """Write the squashed state, the eight typed tables and what was skipped below `out`.
+
+    `_state` holds the newest change per key, deletes included.
+    """
+    changes, _ = write_classified(spark, root, out)
     # A folder per table, so each of the typed tables reads only its own rows.
-    state = save_table(newest_per_key(changes), out, "_state", partition_by=("table_name",))
+    state = save_table(newest_per_key(changes).hint("rebalance", "table_name"), out, "_state", partition_by=("table_name",))
     live = live_keys(state)
     return {t: save_table(typed_rows(live, t), out, t) for t in TABLE_ORDER} | {"_state": state}
 
 
 def squash_current_state(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild and write all eight tables; returns the live keys with the version of their newest change."""
-    written = refresh_current_state(spark, root, out_dir or new_work_dir(spark, "current-state"))
+    """Rebuild and write all eight tables; returns the live keys with the version of their newest change.
+
+    A rerun with the same `out_dir` takes the place of the result before.
+    """
+    versions = result_versions(spark, out_dir, "current-state")
+    out = versions.begin()
+    written = refresh_current_state(spark, root, out)
+    versions.commit(out)
     return live_keys(written["_state"]).select(
         "table_name", "pk_value", "op", F.col("ts_ms").alias("source_ts_ms"), F.col("seq").alias("source_seq"))
 
 
 def write_current_table(spark: SparkSession, root: str, table: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild one table from its topic and write it below `out_dir`, beside the lines that were skipped."""
-    out = out_dir or new_work_dir(spark, f"current-{table}")
-    save_table(skipped_lines(classify_lines(read_landed(spark, root, [table]))), out, "_skipped")
-    return save_table(live_table(spark, root, table), out, table)
+    versions = result_versions(spark, out_dir, f"current-{table}")
+    out = versions.begin()
+    changes, _ = write_classified(spark, root, out, [table])
+    rows = save_table(typed_rows(live_keys(newest_per_key(changes)), table), out, table)
+    versions.commit(out)
+    return rows
 
 
 def current_customers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -191,7 +212,7 @@ def freshness_report(spark: SparkSession, root: str, now=None, marts_dir: str |
     and has one more column, marts_refreshed_at.
     """
     if marts_dir:
-        mart = spark.read.parquet(f"{marts_dir}/mart_data_freshness")
+        mart = read_written(spark, marts_dir, "mart_data_freshness")
         fresh = mart.filter("row_count > 0").select("table_name", "max_updated_at")
     else:
         fresh = data_freshness(spark, root).filter("row_count > 0").select("table_name", "max_updated_at")
@@ -204,7 +225,7 @@ def freshness_report(spark: SparkSession, root: str, now=None, marts_dir: str |
               .select("table_name", "max_updated_at", lag.alias("lag_seconds"),
                       (lag > 600).alias("stale")))
     if marts_dir:
-        refreshed = spark.read.parquet(f"{marts_dir}/_refresh").agg(F.max("refreshed_at")).scalar()
+        refreshed = read_written(spark, marts_dir, "_refresh").agg(F.max("refreshed_at")).scalar()
         report = report.withColumn("marts_refreshed_at", refreshed)
     return report
 
@@ -220,12 +241,15 @@ def distinct_changes(spark: SparkSession, root: str) -> DataFrame:
 def write_change_archive(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Re-file each distinct change under <out>/changes/table_name=<t>/dt=<event date>/.
 
-    The same input always gives the same rows in the same folders. A busy day
-    is written by several tasks. Returns change counts per folder, read back
+    The same input always gives the same rows in the same folders, and a rerun
+    takes the place of the archive before. A busy day is written by several tasks. Returns change counts per folder, read back
     from what was written.
     """
+    versions = result_versions(spark, out_dir, "change-archive")
+    out = versions.begin()
     filed = distinct_changes(spark, root).hint("rebalance", "table_name", "dt")
-    written = save_table(filed, out_dir or new_work_dir(spark, "change-archive"), "changes", ("table_name", "dt"))
+    written = save_table(filed, out, "changes", ("table_name", "dt"))
+    versions.commit(out)
     return written.groupBy("table_name", "dt").agg(F.count(F.lit(1)).alias("change_count"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shopflow.plans.current_state import live_table
 from shopflow.plans.marts import (customers_by_region_from, inventory_current_from,
                                   order_facts, revenue_by_channel_from)
+from shopflow.sources.versions import read_written
 
 
 def _given(value) -> bool:
@@ -25,11 +26,11 @@ def _given(value) -> bool:
 
 
 def _order_facts(spark: SparkSession, root: str, marts_dir: str | None) -> DataFrame:
-    return spark.read.parquet(f"{marts_dir}/fct_cdc_orders") if marts_dir else order_facts(spark, root)
+    return read_written(spark, marts_dir, "fct_cdc_orders") if marts_dir else order_facts(spark, root)
 
 
 def _current(spark: SparkSession, root: str, marts_dir: str | None, table: str) -> DataFrame:
-    return spark.read.parquet(f"{marts_dir}/{table}") if marts_dir else live_table(spark, root, table)
+    return read_written(spark, marts_dir, table) if marts_dir else live_table(spark, root, table)
 
 
 def _as_bool(value) -> bool:
@@ -46,7 +47,7 @@ def _as_bool(value) -> bool:
 def serve_revenue(spark: SparkSession, root: str, channel: str | None = None,
                   start_date: str | None = None, end_date: str | None = None, marts_dir: str | None = None) -> DataFrame:
     """Daily completed revenue by channel, optionally one channel and an inclusive date range."""
-    mart = (spark.read.parquet(f"{marts_dir}/mart_revenue_by_channel") if marts_dir
+    mart = (read_written(spark, marts_dir, "mart_revenue_by_channel") if marts_dir
             else revenue_by_channel_from(order_facts(spark, root)))
     if _given(channel):
         mart = mart.filter(F.col("channel") == channel)

@@ -23,24 +23,13 @@ from shopflow.plans.marts import FACT_COLUMNS, inventory_current_from
 from shopflow.session import new_work_dir
 from shopflow.sources.tables import save_table
 from shopflow.sources.versions import Versions
-from shopflow.streaming.store import RunStore
+from shopflow.streaming.store import RunStore, added_up
 from shopflow.streaming.stream import drained
 
 ORDER = ["customer_id", "order_date", "status", "channel", "promo_code"]
 LINES = ["revenue", "quantity", "lines"]
 
 
-def _added_up(*groups: str):
-    """Fold of differences: their sum per group, groups that come to nothing left out."""
-
-    def fold(rows: DataFrame) -> DataFrame:
-        sums = [c for c in rows.columns if c not in groups]
-        total = rows.groupBy(*groups).agg(*[F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in sums])
-        return total.where(" or ".join(f"{c} <> 0" for c in sums))
-
-    return fold
-
-
 class MartStore(RunStore):
     SCHEMAS = RunStore.SCHEMAS | {
         "facts": f"order_id bigint, live boolean, customer_id bigint, order_date date, status string, channel string, "
@@ -49,8 +38,8 @@ class MartStore(RunStore):
         "customers": "region string, acquisition_channel string, customers bigint"}
     FOLDS = RunStore.FOLDS | {
         "facts": lambda rows: newest_per_key(rows, ["order_id"], ["run"]),
-        "revenue": _added_up("order_date", "channel"),
-        "customers": _added_up("region", "acquisition_channel")}
+        "revenue": added_up("order_date", "channel"),
+        "customers": added_up("region", "acquisition_channel")}
 
     def derive(self, newest: DataFrame, run: int, folder: str) -> None:
         changed = self._changed(newest, run).persist()
@@ -59,11 +48,11 @@ class MartStore(RunStore):
             facts = self._save(facts, folder, "facts")
             sides = [facts.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))]
             done = sides[0].unionByName(sides[1]).where("live and status = 'completed'")
-            self._save(_added_up("order_date", "channel")(done.select(
+            self._save(added_up("order_date", "channel")(done.select(
                 "order_date", "channel", F.col("sign").cast("bigint").alias("orders"), (F.col("revenue") * F.col("sign")).cast(EXACT).alias("revenue"))),
                 folder, "revenue")
             people = _images(changed, "customers", ["region", "acquisition_channel"])
-            self._save(_added_up("region", "acquisition_channel")(
+            self._save(added_up("region", "acquisition_channel")(
                 people.select("region", "acquisition_channel", F.col("sign").cast("bigint").alias("customers"))), folder, "customers")
         finally:
             changed.unpersist()
@@ -113,12 +102,12 @@ class MartStore(RunStore):
 
     def revenue_by_channel(self) -> DataFrame:
         """Daily completed orders, revenue and average order value by order channel."""
-        total = _added_up("order_date", "channel")(self.committed("revenue")).where("orders > 0")
+        total = added_up("order_date", "channel")(self.committed("revenue")).where("orders > 0")
         return total.select("order_date", "channel", F.col("orders").alias("order_count"), to_double(F.col("revenue")).alias("total_revenue"),
                             to_double(F.round(F.col("revenue") / F.col("orders"), 2)).alias("avg_order_value"))
 
     def customers_by_region(self) -> DataFrame:
-        total = _added_up("region", "acquisition_channel")(self.committed("customers"))
+        total = added_up("region", "acquisition_channel")(self.committed("customers"))
         return total.withColumnRenamed("customers", "customer_count")
 
     def publish(self, out_dir: str) -> str:

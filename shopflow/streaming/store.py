@@ -30,6 +30,17 @@ from shopflow.sources.versions import Version, Versions
 STATE_COLUMNS = ["table_name", "pk_value", "op", "ts_ms", "seq", "after"]
 
 
+def added_up(*groups: str):
+    """Fold of differences: their sum per group, groups that come to nothing left out."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        sums = [c for c in rows.columns if c not in groups]
+        total = rows.groupBy(*groups).agg(*[F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in sums])
+        return total.where(" or ".join(f"{c} <> 0" for c in sums))
+
+    return fold
+
+
 class Runs:
     """Numbered runs with one folder per part, some of which snapshots fold up."""
 
@@ -62,6 +73,20 @@ class Runs:
             return self.spark.createDataFrame([], self.SCHEMAS[part])
         return self.spark.read.schema(self.SCHEMAS[part]).parquet(*[f"{self.versions.path(v)}/{part}" for v in use])
 
+    def folded(self, part: str, before: int | None = None) -> DataFrame:
+        """A part with its runs put together."""
+        return self.FOLDS[part](self.committed(part, before))
+
+    def write(self, run: int, **parts: DataFrame) -> None:
+        """Write the parts of a run and enter it. A run that a snapshot holds already is left alone."""
+        base, _ = self._history()
+        if base and run <= base.number:
+            return
+        folder = self.versions.begin()
+        for part, rows in parts.items():
+            self._save(rows, folder, part)
+        self.versions.commit(folder, run, "run")
+
     def compact(self) -> None:
         """Fold all runs so far into a snapshot. Readers see the runs or the snapshot, never a mixture."""
         base, runs = self._history()
@@ -155,4 +180,4 @@ def store_summary(store: RunStore) -> DataFrame:
         "table_name", "object_count", F.coalesce("live_rows", zero).alias("live_rows"), F.coalesce("deleted_keys", zero).alias("deleted_keys"))
 
 
-__all__ = ["RunStore", "Runs", "STATE_COLUMNS", "store_summary"]
+__all__ = ["RunStore", "Runs", "STATE_COLUMNS", "added_up", "store_summary"]
