@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.money import line_revenue, money_total
 from shopflow.session import new_work_dir
 from shopflow.sources.tables import read_table, save_table
+from shopflow.sources.versions import result_versions
 
 
 def _rev() -> F.Column:
@@ -457,7 +458,8 @@ def build_question_set(spark: SparkSession, root: str, out_dir: str | None = Non
 
     Each answer is the question's own query reduced to one JSON value (a
     number, an object, or a sorted list of objects); the twenty one-row
-    results are unioned into the question set, optionally written as JSON.
+    results are unioned into the question set and written as JSON, each time as a
+    new version of `out_dir`.
     """
     s, r = spark, root
     answers = {
@@ -502,6 +504,8 @@ def build_question_set(spark: SparkSession, root: str, out_dir: str | None = Non
     out = rows[0]
     for df in rows[1:]:
         out = out.unionByName(df)
-    if out_dir:
-        out.coalesce(1).write.json(out_dir)
-    return out
+    versions = result_versions(spark, out_dir, "questions")
+    path = versions.begin()
+    out.coalesce(1).write.json(path)
+    versions.commit(path)
+    return spark.read.schema(out.schema).json(path)
