@@ -139,13 +139,15 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 keep: str = "smallest") -> DataFrame:
     """The input rows with one row left of each group of equal texts, columns unchanged."""
-    stays = (mark_copies(docs, id_col, text_col, keep).where("kept")
-             .select(F.col(id_col).alias("__id"), F.col("text_sha256").alias("__sha")))
-    sha = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
-    marked = docs.withColumn("__sha", sha)
-    kept = marked.join(stays, marked[id_col].eqNullSafe(stays["__id"])
-                       & (marked["__sha"] == stays["__sha"]), "left_semi")
-    return kept.dropDuplicates([id_col, "__sha"]).select(*docs.columns)
+    marks = mark_copies(docs, id_col, text_col, keep).groupBy(F.col(id_col).alias("__id"), F.col("text_sha256").alias("__sha")).agg(
+        F.max("kept").alias("__kept"), F.count("*").alias("n"))
+    # Few rows of a corpus are copies, so only those are looked up; of repeated rows one stays.
+    special = marks.where("not __kept or n > 1").drop("n")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).cast("long").alias("id"),
+                       F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256).alias("sha"))
+    rows = rows.join(special, F.col("id").eqNullSafe(F.col("__id")) & (F.col("sha") == F.col("__sha")), "left")
+    again = rows.where("__kept").dropDuplicates(["id", "sha"])
+    return rows.where("__kept is null").select("row.*").union(again.select("row.*"))
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -20,9 +20,9 @@ MAX_GROUPS = 8
 GROUP = re.compile("[0-9]+")
 #: What a span of each kind must look like from end to end.
 SHAPES = {"ip": re.compile(r"[0-9]+(\.[0-9]+){3}"), "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
-          "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]")}
+          "phone": re.compile(r"(?:\+[0-9]|\([0-9]|[0-9])[ ().0-9-]*[0-9]")}
 DIGITS = {"ip": range(4, 13), "card": range(13, 20), "phone": range(9, 16)}
-FEATURES = 16       # per kind
+FEATURES = 20       # per kind
 
 
 def passes_luhn(digits: str) -> bool:
@@ -50,16 +50,20 @@ class Candidate:
 
 
 def candidates(text: str, groups: list[tuple[int, int]]) -> list[Candidate]:
-    """Every span of neighbouring groups that is a valid entity and touches no letter."""
+    """Every span of neighbouring groups that may be an entity of a kind and touches no letter.
+
+    The kinds compete: digits may be a card or a phone number without a country code.
+    """
     found = []
     for i, (start, _) in enumerate(groups):
         plus = start > 0 and text[start - 1] == "+"
+        opened = start > 0 and text[start - 1] == "("
         for j in range(i, min(i + MAX_GROUPS, len(groups))):
             end = groups[j][1]
             if end - start > 40:
                 break
-            for kind in ("phone",) if plus else ("ip", "card"):
-                at = start - plus
+            for kind in ("phone",) if plus or opened else KINDS:
+                at = start - (plus or opened)
                 span = text[at:end]
                 if not SHAPES[kind].fullmatch(span) or not is_valid(kind, span):
                     continue
@@ -77,7 +81,8 @@ def _features(kind: str, span: str, before: str, after: str, text: str, end: int
     own = [1, len(sizes) == 1, len(sizes) == 4, len(sizes) > 5, len(set(sizes)) == 1, max(sizes) >= 13,
            len(marks) <= 1, span.count("(") == span.count(")"), sum(sizes) in (11, 16), min(sizes) == 1,
            before in ("", " ", "\n"), after in ("", " ", "\n"), after in (".", "-") and text[end + 1:end + 2].isdigit(),
-           before in (".", "-"), sizes[-1] == 4, sizes[-1] < 3]
+           before in (".", "-"), sizes[-1] == 4, sizes[-1] < 3,
+           span[0] == "+", span[0] == "(", span[0] == "0", sizes[0] == 4]
     out = np.zeros(FEATURES * len(KINDS))
     at = KINDS.index(kind) * FEATURES
     out[at:at + FEATURES] = own

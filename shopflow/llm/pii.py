@@ -1,9 +1,11 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
 Plain patterns find the base spans. They take the longest run from the left and
-give up if it isn't valid, so two numbers side by side hide each other. A
-semi-Markov conditional random field, trained on the clear cases of the same
-documents, cuts such runs into entities and adds the spans that were missed.
+give up if it isn't valid, so two numbers side by side hide each other, and they
+know phone numbers by their + only. A semi-Markov conditional random field reads
+every run of digits, cuts it into entities of all kinds at once and adds the
+spans that were missed. It learns from the clear cases of the same documents,
+and from their phone numbers with the country code taken off.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: A match can only start where a run of digits does, which keeps long runs cheap.
 NUMBERS = {"ip": re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+"),
            "card": re.compile(r"[0-9](?:[ -]?[0-9])+"), "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]")}
+COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}[ .-]")
 #: Digit groups with nothing but separators between them.
 RUN = re.compile(r"[0-9]+(?:[ ().+-]{1,4}[0-9]+)*")
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]))
@@ -74,33 +77,52 @@ def _meets(start: int, end: int, spans: list[tuple[int, int]]) -> bool:
 
 def find_spans(text: str, weights: np.ndarray) -> list[tuple[str, int, int, bool]]:
     """All spans, by kind and place; the last field tells base spans from added ones."""
-    base, failed = base_spans(text)
+    base, _ = base_spans(text)
     out = [(*s, True) for s in base]
     taken = [s[1:] for s in base]
-    for groups in _runs(text) if failed else ():
-        if _meets(groups[0][0] - 1, groups[-1][1], failed):
-            found = [c for c in crf.candidates(text, groups) if not _meets(c.start, c.end, taken)]
-            out += [(c.kind, c.start, c.end, False) for c in crf.decode(found, len(groups), weights)]
+    for groups in _runs(text):
+        near = [t for t in taken if t[0] < groups[-1][1] and groups[0][0] <= t[1]]
+        found = [c for c in crf.candidates(text, groups) if not _meets(c.start, c.end, near)]
+        out += [(c.kind, c.start, c.end, False) for c in crf.decode(found, len(groups), weights)]
     return sorted(out, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
+def _clear_examples(text: str) -> Iterator[tuple[list[crf.Candidate], int, set]]:
+    """Runs whose entities are known: no match failed there, and nothing looks like a number without its country code."""
+    base, failed = base_spans(text)
+    known = set(base)
+    for groups in _runs(text):
+        found = crf.candidates(text, groups)
+        national = any(c.kind == "phone" and text[c.start] in "(0" and c.last > c.first and not _meets(c.start, c.end, [k[1:] for k in base])
+                       for c in found)
+        if found and not national and (len(groups) == 1 or not _meets(groups[0][0] - 1, groups[-1][1], failed)):
+            yield found, len(groups), known
+
+
+def _national_examples(text: str) -> Iterator[tuple[list[crf.Candidate], int, set]]:
+    """The text's phone numbers as they are written inside their country."""
+    for kind, start, end in base_spans(text)[0]:
+        code = COUNTRY_CODE.match(text, start, end) if kind == "phone" else None
+        if code and crf.is_valid("phone", text[code.end():end]):
+            before = text[max(start - 1, 0):start]
+            short = before + text[code.end():end] + text[end:end + 1]
+            for groups in _runs(short):
+                yield crf.candidates(short, groups), len(groups), {("phone", len(before), len(before) + end - code.end())}
+
+
 def fit(docs: DataFrame, text_col: str = "text", order_by: str = "doc_id", limit: int = FIT_DOCUMENTS) -> np.ndarray:
     """Train on the clear cases among at most `limit` texts with long numbers, chosen by hash.
 
-    Clear are runs without a failed match and single numbers. Without any, all
-    weights are zero and nothing is added to the base spans.
+    Without any, all weights are zero and nothing is added to the base spans.
     """
     # The ids are chosen first, so only `limit` texts come together.
     chosen = (docs.where(F.col(text_col).rlike("[0-9][0-9 ().+-]{5,}[0-9]")).select(order_by).distinct()
               .orderBy(F.xxhash64(order_by), order_by).limit(limit))
-    rows = docs.join(F.broadcast(chosen), order_by).select(F.col(text_col).alias("text"))
+    rows = docs.join(F.broadcast(chosen), order_by).select(F.col(text_col).alias("text")).orderBy(F.xxhash64("text"), "text")
     examples = []
     for row in rows.toLocalIterator():
-        base, failed = base_spans(row["text"])
-        for groups in _runs(row["text"]):
-            found = crf.candidates(row["text"], groups)
-            if found and (len(groups) == 1 or not _meets(groups[0][0] - 1, groups[-1][1], failed)):
-                examples.append((found, len(groups), set(base)))
+        examples += _clear_examples(row["text"])
+        examples += _national_examples(row["text"])
         if len(examples) >= FIT_RUNS:
             break
     return crf.train(examples) if examples else np.zeros(crf.FEATURES * len(crf.KINDS))

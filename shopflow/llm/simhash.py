@@ -58,10 +58,15 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def _compare_tiles(radius: int):
-    """Per (tile, block): hold its own fingerprints, run the neighbours' past them."""
+    """Per (tile, block): hold its own fingerprints, run the neighbours' past them.
+
+    A fingerprint is linked once to each group of linked ones that it is near to,
+    so a task returns fewer links than it reads rows.
+    """
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, own_fp, own_node = None, np.empty(0, np.uint64), np.empty(0, np.int64)
+        group = np.empty(0, np.int64)
         for batch in batches:
             tile, block, guest, fp, node = (
                 c.to_numpy(zero_copy_only=False) for c in batch.columns)
@@ -74,22 +79,30 @@ def _compare_tiles(radius: int):
                 if (tile[i], block[i]) != key:
                     key = (tile[i], block[i])
                     own_fp, own_node = np.empty(0, np.uint64), np.empty(0, np.int64)
+                    group = np.empty(0, np.int64)
                 if not guest[i]:
                     own_fp = np.concatenate([own_fp, fp[i:j]])
                     own_node = np.concatenate([own_node, node[i:j]])
+                    group = np.arange(len(own_fp))
                     continue
                 for k in range(i, j, 256):
                     near = np.bitwise_count(own_fp[:, None] ^ fp[None, k:min(k + 256, j)]) <= radius
                     a, b = np.nonzero(near)
-                    a, b = own_node[a], node[k:j][b]
-                    if len(keep := np.flatnonzero(a != b)):
-                        yield pa.record_batch([pa.array(a[keep]), pa.array(b[keep])], ["a", "b"])
+                    found = []
+                    for g in np.unique(b[own_node[a] != node[k:j][b]]):
+                        hit = np.flatnonzero(near[:, g])
+                        groups, first = np.unique(group[hit], return_index=True)
+                        itself = group[hit[own_node[hit] == node[k + g]]]
+                        found += [(own_node[hit[f]], node[k + g]) for f, x in zip(first, groups, strict=True) if x not in itself]
+                        group[np.isin(group, groups)] = groups[0]
+                    if found:
+                        yield pa.record_batch([pa.array([int(f[x]) for f in found], pa.int64()) for x in (0, 1)], ["a", "b"])
 
     return links
 
 
 def near_links(nodes: DataFrame, radius: int = 2) -> DataFrame:
-    """(a, b): all pairs of nodes whose fingerprints differ in at most `radius` bits.
+    """(a, b): links that connect all nodes whose fingerprints differ in at most `radius` bits.
 
     `nodes` has (fp, node) with distinct fingerprints. A fingerprint goes to
     its own tile and to the neighbouring tiles that come after it, so each pair
@@ -140,7 +153,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     checkpoint_root(docs.sparkSession)
     members = fingerprints(docs, id_col, text_col, shingle).checkpoint()
     nodes = members.where("id is not null").groupBy("fp").agg(F.min("id").alias("node"))
-    # A repeated identifier may stand for several fingerprints; those are linked by it.
+    # Several fingerprints whose smallest identifier is the same row's are linked by it.
     nodes = nodes.checkpoint()
     component = roots(near_links(nodes, radius))
     classes = (nodes.join(component, "node", "left")

@@ -28,6 +28,8 @@ from shopflow.sources.tables import read_table
 FIT_DOCUMENTS = 2000
 #: Of these, documents of either class whose sentences train the machine, and as many for the logistic curve.
 SENTENCE_DOCUMENTS = 500
+#: Clean words, the commonest first, that a fit looks at.
+CLEAN_WORDS = 100_000
 #: Folds and the one that no model learns from.
 HELD_OUT = (5, 0)
 #: Words of one fit: suspected insults, and clean words per mining step.
@@ -64,11 +66,15 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-self.slope * (worst - self.middle)))
 
 
-def _insults(stats: pd.DataFrame) -> pd.Series:
+def _ratio(toxic, clean, toxic_total, clean_total):
+    """How much more often toxic texts use a word than clean ones."""
+    return (toxic + SMOOTHING) / (clean * toxic_total / clean_total + SMOOTHING)
+
+
+def _insults(stats: pd.DataFrame, toxic: int, clean: int) -> pd.Series:
     """Which words and phrases are so much more frequent in toxic documents that they count as insults."""
     single = ~stats.word.str.contains(" ", regex=False)
-    toxic, clean = stats.toxic_uses[single].sum(), stats.clean_uses[single].sum()
-    ratio = (stats.toxic_uses + SMOOTHING) / (stats.clean_uses * toxic / max(clean, 1) + SMOOTHING)
+    ratio = _ratio(stats.toxic_uses, stats.clean_uses, toxic, max(clean, 1))
     found = (stats.toxic >= 2) & (ratio >= INSULT_RATIO)
     # There are many more phrases than words, so chance makes more of them look toxic.
     share, uses = toxic / max(toxic + clean, 1), stats.toxic_uses + stats.clean_uses
@@ -81,9 +87,9 @@ def _insults(stats: pd.DataFrame) -> pd.Series:
 class _Examples:
     """Strings to train on: insults, clean words, and the worst windows of labelled sentences."""
 
-    def __init__(self, stats: pd.DataFrame):
+    def __init__(self, stats: pd.DataFrame, toxic_uses: int, clean_uses: int):
         stats = stats.sort_values(["toxic", "word"], ascending=[False, True])
-        suspected = _insults(stats)
+        suspected = _insults(stats, toxic_uses, clean_uses)
         insults = stats[suspected].head(FIT_INSULTS)
         clean = stats[(stats.clean > 0) & ~suspected & ~stats.word.str.contains(" ", regex=False)]
         self.clean = list(clean.sort_values(["clean", "word"], ascending=[False, True]).word)
@@ -149,20 +155,33 @@ def _word_contexts(labelled: DataFrame) -> DataFrame:
                                      ).where((F.instr("word", " ") == 0) | (F.col("toxic") >= PHRASE_CONTEXTS))
 
 
+def _examples(labelled: DataFrame) -> _Examples:
+    """The words that may be insults and the commonest others, chosen before they come to the driver."""
+    stats = _word_contexts(labelled).checkpoint()
+    single = F.instr("word", " ") == 0
+    toxic, clean = (n or 0 for n in stats.where(single).agg(F.sum("toxic_uses"), F.sum("clean_uses")).first())
+    ratio = _ratio(F.col("toxic_uses"), F.col("clean_uses"), F.lit(toxic), F.lit(max(clean, 1)))
+    may_insult = (F.col("toxic") >= 2) & (ratio >= INSULT_RATIO * 0.999)       # the exact rule follows
+    common = stats.where(single & ~may_insult & (F.col("clean") > 0)).orderBy(F.col("clean").desc(), "word").limit(CLEAN_WORDS)
+    insults = stats.where(may_insult).orderBy(F.col("toxic").desc(), "word").limit(CLEAN_WORDS)
+    return _Examples(insults.union(common).toPandas(), toxic, clean)
+
+
 def fit(labelled: DataFrame) -> ToxicityModel:
     """Learn from a bounded sample of (text, label) rows, label 1 being toxic.
 
-    Without both labels every text gets a low probability.
+    The same rows give the same model, whatever their order or files. Without
+    both labels every text gets a low probability.
     """
-    examples = _Examples(_word_contexts(labelled).toPandas())
+    examples = _examples(labelled)
     machine = examples.machine()
     labelled = labelled.where("label is not null").select("text", "label")
     half = F.crc32(F.coalesce("text", F.lit("")).cast("binary")) % 2       # the curve needs texts new to the machine
 
     def chosen(part: int) -> Iterator[Row]:
-        texts = labelled.where(half == part)
-        return texts.where("label = 1").limit(SENTENCE_DOCUMENTS).union(
-            texts.where("label = 0").limit(SENTENCE_DOCUMENTS)).toLocalIterator()
+        texts = labelled.where(half == part).orderBy(F.xxhash64("text"), "text")
+        for label in (1, 0):
+            yield from texts.where(F.col("label") == label).limit(SENTENCE_DOCUMENTS).toLocalIterator()
 
     for row in chosen(0):
         examples.add_sentences(machine, row["text"] or "", row["label"] == 1)
@@ -179,6 +198,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """The input with column toxicity: the probability that the whole text is toxic.
 
+    An input column of that name is replaced.
     Null and empty texts have no window and get the lowest probability.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)   # a fixed number of weights

@@ -19,7 +19,7 @@ from shopflow.llm.text_sql import lower_ascii
 from shopflow.sources.tables import read_table
 
 GRAM_SIZES = (2, 3, 4)
-BUCKETS = 1 << 12
+BUCKETS = 1 << 14
 #: Labelled URLs of either verdict that a fit reads at most.
 FIT_URLS = 2000
 #: Verdict by host and path prefix; a rule also holds for subdomains.
@@ -69,7 +69,7 @@ def fit(labelled: DataFrame, limit: int = FIT_URLS) -> PipelineModel | None:
         return None
     hashing = HashingTF(inputCol="__grams", outputCol="__features", numFeatures=BUCKETS, binary=True)
     table = hashing.transform(_with_grams(sample).withColumn("__label", F.col("blocked").cast("double")))
-    model = LogisticRegression(featuresCol="__features", labelCol="__label", maxIter=25, regParam=0.01,
+    model = LogisticRegression(featuresCol="__features", labelCol="__label", maxIter=50, regParam=0.01,
                                probabilityCol="__probability", rawPredictionCol="__raw",
                                predictionCol="__prediction").fit(table.coalesce(1))
     return PipelineModel([hashing, model])
