@@ -1,13 +1,14 @@
 """Issue-injection jobs: damage a clean shop the way real pipelines do.
 
 Each issue is a function from the shop's tables to a `Damage`: the rewritten
-tables and a report of what was changed. A job writes both below a folder and
-returns the rewritten rows; `inject_all_issues` applies all nine, each to the
-tables that the ones before it left.
+tables and how to count what was changed. A job writes the tables below a folder,
+counts from what it wrote, and returns the rewritten rows; `inject_all_issues`
+applies all nine, each to the tables that the ones before it left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,40 +33,47 @@ def _rows(df: DataFrame) -> Column:
 class Damage:
     issue_id: str
     tables: Tables              # the rewritten ones
-    rows_changed: Column
+    rows_changed: Callable[[Tables], Column]    # given the rewritten tables, as they were written
     detail: str
 
-    def report(self, spark: SparkSession) -> DataFrame:
+    def report(self, spark: SparkSession, written: Tables) -> DataFrame:
         """One row: issue_id, tables, rows_changed (over all of them) and detail."""
         names = [F.lit(t) for t in self.tables if t != COPIES]
         return spark.range(1).select(F.lit(self.issue_id).alias("issue_id"), F.array(*names).alias("tables"),
-                                     self.rows_changed.alias("rows_changed"), F.lit(self.detail).alias("detail"))
+                                     self.rows_changed(written).alias("rows_changed"), F.lit(self.detail).alias("detail"))
+
+
+def _removed(before: Tables) -> Callable[[Tables], Column]:
+    """Counts the rows that the rewritten tables lack."""
+    return lambda new: reduce(Column.__add__, [_rows(before[name]) - _rows(df) for name, df in new.items()])
 
 
 def missing_attribution(t: Tables, seed: int = 42) -> Damage:
     c, o = rw.null_attribution(t["customers"], t["shop_orders"], seed)
-    lost = (_rows(c.filter("acquisition_channel is null")) - _rows(t["customers"].filter("acquisition_channel is null"))
-            + _rows(o.filter("channel is null")) - _rows(t["shop_orders"].filter("channel is null")))
-    return Damage("missing_attribution", {"customers": c, "shop_orders": o}, lost,
+
+    def missing(tables: Tables) -> Column:
+        return _rows(tables["customers"].filter("acquisition_channel is null")) + _rows(tables["shop_orders"].filter("channel is null"))
+
+    return Damage("missing_attribution", {"customers": c, "shop_orders": o}, lambda new: missing(new) - missing(t),
                   "about 10 % of acquisition_channel and order channel set to null")
 
 
 def truncated_marketing_history(t: Tables, end: str = "2025-12-31") -> Damage:
     kept = rw.truncate_history(t["marketing_spend"], end)
-    return Damage("truncated_marketing_history", {"marketing_spend": kept}, _rows(t["marketing_spend"]) - _rows(kept),
+    return Damage("truncated_marketing_history", {"marketing_spend": kept}, _removed(t),
                   f"rows before {end} minus 240 days removed")
 
 
 def late_arriving_orders(t: Tables, end: str = "2025-12-31", seed: int = 42) -> Damage:
     orders, items, _ = rw.thin_recent_orders(t["shop_orders"], t["order_items"], end, seed=seed)
-    removed = _rows(t["shop_orders"]) - _rows(orders) + _rows(t["order_items"]) - _rows(items)
-    return Damage("late_arriving_orders", {"shop_orders": orders, "order_items": items}, removed,
+    return Damage("late_arriving_orders", {"shop_orders": orders, "order_items": items}, _removed(t),
                   "about 70 % of the last 14 days' orders and their lines removed")
 
 
 def duplicate_orders(t: Tables, seed: int = 42) -> Damage:
     orders, items, copies = rw.duplicate_orders(t["shop_orders"], t["order_items"], seed=seed)
-    return Damage("duplicate_orders", {"shop_orders": orders, "order_items": items, COPIES: copies}, _rows(copies),
+    return Damage("duplicate_orders", {"shop_orders": orders, "order_items": items, COPIES: copies},
+                  lambda new: _rows(new[COPIES]),
                   "about 2 % of orders copied with their lines under new ids; rows_changed counts orders")
 
 
@@ -73,19 +81,19 @@ def category_schema_drift(t: Tables, label: str = "Electronics", new_label: str
                           cutoff: str = "2024-12-31") -> Damage:
     renamed, is_new = rw.rename_category(t["products"], label, new_label, cutoff), F.col("category") == new_label
     return Damage("category_schema_drift", {"products": renamed},
-                  _rows(renamed.filter(is_new)) - _rows(t["products"].filter(is_new)),
+                  lambda new: _rows(new["products"].filter(is_new)) - _rows(t["products"].filter(is_new)),
                   f"{label} relabelled {new_label} for products launched after {cutoff}")
 
 
 def currency_ambiguity(t: Tables) -> Damage:
     scaled, hit = rw.scale_region_prices(t["order_items"], t["shop_orders"], t["customers"])
     return Damage("currency_ambiguity", {"order_items": scaled},
-                  _rows(t["order_items"].join(hit, "order_id", "left_semi")), "EU customers' unit prices scaled by 0.91")
+                  lambda new: _rows(new["order_items"].join(hit, "order_id", "left_semi")), "EU customers' unit prices scaled by 0.91")
 
 
 def session_sampling(t: Tables, end: str = "2025-12-31", seed: int = 42) -> Damage:
     kept = rw.sample_recent_sessions(t["web_sessions"], end, seed=seed)
-    return Damage("session_sampling", {"web_sessions": kept}, _rows(t["web_sessions"]) - _rows(kept),
+    return Damage("session_sampling", {"web_sessions": kept}, _removed(t),
                   "only about 20 % of the last 90 days' sessions kept")
 
 
@@ -95,29 +103,31 @@ def orphaned_references(t: Tables, seed: int = 42) -> Damage:
     def orphans(children: DataFrame, parent: str, key: str) -> Column:
         return _rows(children.filter(F.col(key).isNotNull()).join(t[parent], key, "left_anti"))
 
-    made = (orphans(items, "products", "product_id") - orphans(t["order_items"], "products", "product_id")
-            + orphans(orders, "customers", "customer_id") - orphans(t["shop_orders"], "customers", "customer_id"))
-    return Damage("orphaned_references", {"order_items": items, "shop_orders": orders}, made,
+    def dangling(tables: Tables) -> Column:
+        return orphans(tables["order_items"], "products", "product_id") + orphans(tables["shop_orders"], "customers", "customer_id")
+
+    return Damage("orphaned_references", {"order_items": items, "shop_orders": orders}, lambda new: dangling(new) - dangling(t),
                   "about 1 % of product and customer references point at missing ids")
 
 
 def incomplete_inventory_snapshots(t: Tables, warehouse: str = "DC-EU", start: str = "2024-06-29") -> Damage:
     kept = rw.drop_warehouse_window(t["inventory_snapshots"], warehouse, start)
-    return Damage("incomplete_inventory_snapshots", {"inventory_snapshots": kept},
-                  _rows(t["inventory_snapshots"]) - _rows(kept),
+    return Damage("incomplete_inventory_snapshots", {"inventory_snapshots": kept}, _removed(t),
                   f"{warehouse} snapshots removed for 120 days from {start}")
 
 
-def _write(spark: SparkSession, tables: Tables, reports: DataFrame, out_dir: str | None) -> tuple[Tables, DataFrame]:
-    """Write tables and report, and read them back."""
-    out = out_dir or new_work_dir(spark, "issues")
-    written = {name: save_table(df, out, f"{name}.parquet") for name, df in tables.items()}
-    reports.coalesce(1).write.json(f"{out}/_issues")
-    return written, spark.read.schema(reports.schema).json(f"{out}/_issues")
+def _write_reports(spark: SparkSession, reports: list[DataFrame], out: str) -> DataFrame:
+    report = reduce(DataFrame.unionByName, reports)
+    report.coalesce(1).write.json(f"{out}/_issues")
+    return spark.read.schema(report.schema).json(f"{out}/_issues")
 
 
 def _inject(spark: SparkSession, damage: Damage, out_dir: str | None) -> Tables:
-    return _write(spark, damage.tables, damage.report(spark), out_dir)[0]
+    """Write the rewritten tables and the report, and read the tables back."""
+    out = out_dir or new_work_dir(spark, "issues")
+    written = {name: save_table(df, out, f"{name}.parquet") for name, df in damage.tables.items()}
+    _write_reports(spark, [damage.report(spark, written)], out)
+    return written
 
 
 def inject_null_attribution(spark: SparkSession, root: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
@@ -183,16 +193,27 @@ def drop_warehouse_snapshots(spark: SparkSession, root: str, warehouse: str = "D
 
 def inject_all_issues(spark: SparkSession, root: str, out_dir: str | None = None, seed: int = 42,
                       end: str = "2025-12-31") -> DataFrame:
-    """Damage the shop with all nine issues; writes all tables and returns the issue report."""
+    """Damage the shop with all nine issues; writes all tables and returns the issue report.
+
+    Every issue's tables are written before the next one reads them, the final ones
+    below `out_dir` and those in between in a folder of their own.
+    """
+    out, between = out_dir or new_work_dir(spark, "issues"), new_work_dir(spark, "issue-steps")
     tables, reports = read_snapshot_tables(spark, root), []
-    for issue in (lambda t: missing_attribution(t, seed), lambda t: truncated_marketing_history(t, end),
-                  lambda t: late_arriving_orders(t, end, seed), lambda t: duplicate_orders(t, seed),
-                  category_schema_drift, currency_ambiguity, lambda t: session_sampling(t, end, seed),
-                  lambda t: orphaned_references(t, seed), incomplete_inventory_snapshots):
+    issues = [lambda t: missing_attribution(t, seed), lambda t: truncated_marketing_history(t, end),
+              lambda t: late_arriving_orders(t, end, seed), lambda t: duplicate_orders(t, seed),
+              category_schema_drift, currency_ambiguity, lambda t: session_sampling(t, end, seed),
+              lambda t: orphaned_references(t, seed), incomplete_inventory_snapshots]
+    last = {name: i for i, issue in enumerate(issues) for name in issue(tables).tables}
+    for name in tables.keys() - last.keys():
+        save_table(tables[name], out, f"{name}.parquet")
+    for i, issue in enumerate(issues):
         damage = issue(tables)
-        tables |= damage.tables
-        reports.append(damage.report(spark))
-    return _write(spark, tables, reduce(DataFrame.unionByName, reports), out_dir)[1]
+        written = {name: save_table(df, out if last[name] == i else f"{between}/{i}", f"{name}.parquet")
+                   for name, df in damage.tables.items()}
+        reports.append(damage.report(spark, written))
+        tables |= written
+    return _write_reports(spark, reports, out)
 
 
 # Reference SQL (DuckDB dialect) for the deterministic rewrites.
