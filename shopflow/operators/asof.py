@@ -14,23 +14,20 @@ def state_at(events: DataFrame, versions: DataFrame, key: str, at: str, version:
     then by `version`. Events without a key, a time or an earlier version get null.
     Nothing is paired: events and versions are put in one order per key and time range
     of `bucket`, so a busy key is split over many tasks, and what held when a range
-    began comes from a summary with one row per key and range.
+    began comes from a summary with one row per key and range. Both inputs are read
+    twice, so write them first if they are costly.
     """
-    def ranged(df: DataFrame) -> DataFrame:
-        return df.withColumn("_range", F.floor(F.col(at) / bucket))
-
-    held = F.struct(at, *version, F.col(state).alias("state"))
     timed = F.col(key).isNotNull() & F.col(at).isNotNull()
-    seen = ranged(versions.where(timed)).select(key, at, "_range", held.alias("_held"))
-    asked = ranged(events.where(timed))
+    held = F.struct(at, *version, F.col(state).alias("state"))
+    seen = versions.where(timed).select(key, at, F.floor(F.col(at) / bucket).alias("_range"), held.alias("_held"))
+    # Events that can't have a state are spread over tasks of their own.
+    asked = events.withColumn("_range", F.when(timed, F.floor(F.col(at) / bucket))).withColumn(
+        "_spread", F.when(~timed, F.pmod(F.xxhash64(*events.columns), F.lit(1000))))
     # Rows of equal time and kind are peers, so a version counts for all events of its moment.
-    upto = Window.partitionBy(key, "_range").orderBy(at, F.col("_held").isNull())
-    both = asked.unionByName(seen, allowMissingColumns=True).withColumn("_asked", F.col("_held").isNull())
-    own = both.withColumn("_own", F.max("_held").over(upto)).where("_asked")
+    upto = Window.partitionBy(key, "_range", "_spread").orderBy(at, F.col("_held").isNull())
+    own = asked.unionByName(seen, allowMissingColumns=True).withColumn("_own", F.max("_held").over(upto)).where("_held is null")
     before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = asked.select(key, "_range", F.lit(None).cast(seen.schema["_held"].dataType).alias("_held")).union(
+    ranges = asked.where(timed).select(key, "_range", F.lit(None).cast(seen.schema["_held"].dataType).alias("_held")).union(
         seen.select(key, "_range", "_held")).groupBy(key, "_range").agg(F.max("_held").alias("_last"))
     starts = ranges.select(key, "_range", F.max("_last").over(before).alias("_start"))
-    found = own.join(starts, [key, "_range"]).select(*events.columns, F.coalesce("_own", "_start")["state"].alias(state))
-    rest = events.where(~timed).withColumn(state, F.lit(None).cast(versions.schema[state].dataType))
-    return found.unionByName(rest)
+    return own.join(starts, [key, "_range"], "left").select(*events.columns, F.coalesce("_own", "_start")["state"].alias(state))

@@ -36,15 +36,16 @@ def fct_orders_at_sale(spark: SparkSession, root: str, out_dir: str | None = Non
     out = versions.begin()
     changes, _ = write_classified(spark, root, out, ["orders", "order_items", "customers", "products"])
     live = live_keys(newest_per_key(changes.where(F.col("table_name").isin("orders", "order_items"))))
-    orders = typed_rows(live, "orders").select(
-        "order_id", "customer_id", F.col("created_at").alias("ordered_at"), F.unix_micros("created_at").alias("at"))
+    orders = save_table(typed_rows(live, "orders").select(
+        "order_id", "customer_id", F.col("created_at").alias("ordered_at"), F.unix_micros("created_at").alias("at")), out, "_orders")
     customers = _versions(changes, "customers", "customer_id", ["region", "acquisition_channel"])
     products = _versions(changes, "products", "product_id", ["category", "cost"])
     placed = state_at(orders, customers, "customer_id", "at", ("seq",), "customers", 30 * MICROS_PER_DAY)
     items = typed_rows(live, "order_items").select("order_item_id", "order_id", "product_id", line_revenue_double(
         F.col("quantity"), F.col("unit_price"), F.col("discount")).alias("line_revenue"))
+    sold = save_table(items.join(placed, "order_id"), out, "_lines")
     # A product may be in a third of all lines, so its lines are ordered day by day.
-    lines = state_at(items.join(placed, "order_id"), products, "product_id", "at", ("seq",), "products", MICROS_PER_DAY)
+    lines = state_at(sold, products, "product_id", "at", ("seq",), "products", MICROS_PER_DAY)
     facts = save_table(lines.select(
         "order_item_id", "order_id", "customer_id", "product_id", "ordered_at", "line_revenue",
         F.col("customers.region").alias("customer_region"), F.col("customers.acquisition_channel").alias("customer_acquisition_channel"),
