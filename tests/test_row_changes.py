@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 import random
+import time
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
+from shopflow.functions.json_text import json_map
 from shopflow.operators.squash import live_keys
 from shopflow.plans import capture, changelog, history
 from shopflow.plans.current_state import change_state
@@ -116,3 +120,11 @@ def test_history_of_landed_objects(spark, tmp_path):
     got = history.row_history(spark, "/nowhere", str(tmp_path), f"{tmp_path}/out").orderBy("source_seq").collect()
     assert [(r.row["promo_code"], r.valid_to is None) for r in got] == [("a", False), ("b", True)]
     assert read_written(spark, f"{tmp_path}/out", "_skipped").count() == 2
+
+
+def test_a_row_of_many_numbers_is_searched_once_not_per_column(spark):
+    row = {f"c{n}": f"{n}.50" for n in range(4000)}
+    doc = "{" + ", ".join(f'"{name}": {value}' for name, value in row.items()) + "}"
+    began = time.monotonic()
+    assert spark.createDataFrame([(doc,)], "doc string").select(json_map(F.col("doc")).alias("row")).first().row == row
+    assert time.monotonic() - began < 8
