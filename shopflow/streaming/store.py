@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.squash import live_keys, newest_per_key
-from shopflow.sources.landing import KNOWN_TABLES, classify_lines, quarantine_reason, table_of_key, usable_changes
+from shopflow.session import scratch_dir
+from shopflow.sources.landing import KNOWN_TABLES, parsed_lines, quarantine_reason, table_of_key, usable_changes
+from shopflow.sources.tables import save_table
 from shopflow.sources.versions import Version, Versions
 
 STATE_COLUMNS = ["table_name", "pk_value", "op", "ts_ms", "seq", "after"]
@@ -59,6 +61,10 @@ class Runs:
         bases = [v for v in entries if v.kind == "base"]
         return bases[-1] if bases else None, {v.number: v for v in entries if v.kind == "run"}
 
+    def _entered(self, run: int) -> bool:
+        base, runs = self._history()
+        return run in runs or (base is not None and run <= base.number)
+
     def next_run(self) -> int:
         base, runs = self._history()
         return max([*runs, base.number if base else -1], default=-1) + 1
@@ -78,9 +84,8 @@ class Runs:
         return self.FOLDS[part](self.committed(part, before))
 
     def write(self, run: int, **parts: DataFrame) -> None:
-        """Write the parts of a run and enter it. A run that a snapshot holds already is left alone."""
-        base, _ = self._history()
-        if base and run <= base.number:
+        """Write the parts of a run and enter it. A run that was entered already is left alone."""
+        if self._entered(run):
             return
         folder = self.versions.begin()
         for part, rows in parts.items():
@@ -132,13 +137,13 @@ class RunStore(Runs):
 
     def write_run(self, run: int, lines: DataFrame, loader: str,
                   ledger: DataFrame | None = None) -> dict[str, int]:
-        """Apply landed lines as run `run`. A run that a snapshot holds already is left alone."""
-        base, _ = self._history()
-        if base and run <= base.number:
+        """Apply landed lines as run `run`. A run that was entered already is left alone."""
+        if self._entered(run):
             return {"run": run, "changes": 0, "tombstones": 0}
         folder = self.versions.begin()
-        classified = classify_lines(lines).withColumn("_consumed_at", F.current_timestamp()).persist()
-        try:
+        # Parsed lines go to files: a cached partition would hold an input split's whole text, many times its size.
+        with scratch_dir(self.spark, "run-lines") as scratch:
+            classified = save_table(parsed_lines(lines.withColumn("_consumed_at", F.current_timestamp())), scratch, "lines")
             changes = usable_changes(classified)
             newest = self._save(newest_per_key(changes.select(*STATE_COLUMNS)), folder, "updates")
             if ledger is not None:
@@ -156,14 +161,12 @@ class RunStore(Runs):
                 classified.filter(F.col("known") & F.col("kind").isin("change", "tombstone"))
                 .groupBy("table_name", F.coalesce("op", F.lit("tombstone")).alias("op"))
                 .agg(F.count(F.lit(1)).alias("line_count")), folder, "counts")
-            self.derive(newest, run, folder)
-            self.versions.commit(folder, run, "run")
-            tombstones = F.col("op") == "tombstone"
-            total = counts.agg(F.coalesce(F.sum(F.when(~tombstones, F.col("line_count"))), F.lit(0)).alias("changes"),
-                               F.coalesce(F.sum(F.when(tombstones, F.col("line_count"))), F.lit(0)).alias("tombstones")).first()
-            return {"run": run, "changes": total.changes, "tombstones": total.tombstones}
-        finally:
-            classified.unpersist()
+        self.derive(newest, run, folder)
+        self.versions.commit(folder, run, "run")
+        tombstones = F.col("op") == "tombstone"
+        total = counts.agg(F.coalesce(F.sum(F.when(~tombstones, F.col("line_count"))), F.lit(0)).alias("changes"),
+                           F.coalesce(F.sum(F.when(tombstones, F.col("line_count"))), F.lit(0)).alias("tombstones")).first()
+        return {"run": run, "changes": total.changes, "tombstones": total.tombstones}
 
     def derive(self, newest: DataFrame, run: int, folder: str) -> None:
         """For stores that keep more: write further parts of a run from its newest changes."""

@@ -2,8 +2,8 @@
 
 Each micro-batch is applied through `foreachBatch` as one run of the
 `RunStore`, numbered by the batch id: offsets and the batch id are tracked by
-the streaming checkpoint, and a batch replayed after a crash takes the place of
-the run it repeats, so a restart neither loses nor double-applies changes.
+the streaming checkpoint, and a batch replayed after a crash is left alone if
+its run was entered, so a restart neither loses nor double-applies changes.
 No watermark is used: a change is never dropped for being late, it simply
 loses to any newer version of its key when state is read.
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from shopflow.operators.squash import live_keys
 from shopflow.plans.current_state import change_state
+from shopflow.session import checkpoint_root, list_dirs
 from shopflow.sources.landing import read_landed
 from shopflow.streaming.incremental import IncrementalLoader, incremental_load, state_version
 from shopflow.streaming.paths import compare_states
+from shopflow.streaming.store import RunStore
 from shopflow.streaming.stream import StreamLoader, first_start, landing_stream
 
 
@@ -92,3 +94,20 @@ def test_restart_keeps_the_first_start_time(spark, tmp_path):
     started = first_start(spark, f"{tmp_path}/started")
     time.sleep(0.01)
     assert first_start(spark, f"{tmp_path}/started") == started
+
+
+class WatchedStore(RunStore):
+    """Notes how many tables are cached while runs are written."""
+
+    cached: list[int] = []
+
+    def derive(self, newest, run, folder):
+        self.cached.append(len(self.spark.sparkContext._jsc.getPersistentRDDs()))
+
+
+def test_a_run_caches_no_lines_and_leaves_no_scratch_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(WatchedStore, "cached", [])
+    before, folders = len(spark.sparkContext._jsc.getPersistentRDDs()), list_dirs(spark, checkpoint_root(spark))
+    assert WatchedStore(spark, str(tmp_path)).write_run(0, read_landed(spark, data_dir("sf0.001")), "batch")["changes"] > 0
+    assert WatchedStore.cached == [before]
+    assert not [f for f in list_dirs(spark, checkpoint_root(spark)) if f.startswith("run-lines") and f not in folders]
