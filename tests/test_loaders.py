@@ -111,3 +111,11 @@ def test_a_run_caches_no_lines_and_leaves_no_scratch_folder(spark, tmp_path, mon
     assert WatchedStore(spark, str(tmp_path)).write_run(0, read_landed(spark, data_dir("sf0.001")), "batch")["changes"] > 0
     assert WatchedStore.cached == [before]
     assert not [f for f in list_dirs(spark, checkpoint_root(spark)) if f.startswith("run-lines") and f not in folders]
+
+
+def test_a_stream_caches_no_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(WatchedStore, "cached", [])
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    read_landed(spark, data_dir("sf0.001")).write.parquet(f"{tmp_path}/landing")
+    StreamLoader(spark, f"{tmp_path}/store", f"{tmp_path}/checkpoint", WatchedStore).drain(landing_stream(spark, f"{tmp_path}/landing"))
+    assert WatchedStore.cached == [before]
