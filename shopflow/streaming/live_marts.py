@@ -20,7 +20,7 @@ from shopflow.functions.specs import SPECS
 from shopflow.operators.squash import newest_per_key, typed_rows
 from shopflow.plans.current_state import data_freshness
 from shopflow.plans.marts import FACT_COLUMNS, inventory_current_from
-from shopflow.session import new_work_dir
+from shopflow.session import new_work_dir, scratch_dir
 from shopflow.sources.tables import save_table
 from shopflow.sources.versions import Versions
 from shopflow.streaming.store import RunStore, added_up
@@ -42,8 +42,8 @@ class MartStore(RunStore):
         "customers": added_up("region", "acquisition_channel")}
 
     def derive(self, newest: DataFrame, run: int, folder: str) -> None:
-        changed = self._changed(newest, run).persist()
-        try:
+        with scratch_dir(self.spark, "run-changed") as scratch:
+            changed = save_table(self._changed(newest, run), scratch, "changed")
             facts, before = self._facts(changed, run)
             facts = self._save(facts, folder, "facts")
             sides = [facts.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))]
@@ -54,8 +54,6 @@ class MartStore(RunStore):
             people = _images(changed, "customers", ["region", "acquisition_channel"])
             self._save(added_up("region", "acquisition_channel")(
                 people.select("region", "acquisition_channel", F.col("sign").cast("bigint").alias("customers"))), folder, "customers")
-        finally:
-            changed.unpersist()
 
     def _changed(self, newest: DataFrame, run: int) -> DataFrame:
         """Changes newer than what was known, with the row before and after (null where there is none)."""

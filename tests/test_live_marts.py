@@ -91,3 +91,17 @@ def test_stream_marts_equals_the_batch_mart(spark, tmp_path):
         batch = marts.revenue_by_channel_from(marts.order_facts(spark, data_dir(scale)))
         assert rows(stream_marts(spark, data_dir(scale), out)) == rows(batch)
         assert rows(stream_marts(spark, data_dir(scale), out)) == rows(batch)       # nothing new
+
+
+def test_changed_rows_are_not_cached(spark, tmp_path, monkeypatch):
+    cached, facts = [], MartStore._facts
+
+    def watched(store, changed, run):
+        found = facts(store, changed, run)
+        cached.append(len(spark.sparkContext._jsc.getPersistentRDDs()))
+        return found
+
+    monkeypatch.setattr(MartStore, "_facts", watched)
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    MartStore(spark, str(tmp_path)).write_run(0, read_landed(spark, data_dir("sf0.001")), "stream")
+    assert cached == [before]
