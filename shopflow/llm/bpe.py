@@ -21,8 +21,11 @@ from tokenizers import Tokenizer
 
 from shopflow.sources.tables import read_table
 
-#: Fragments that one worker remembers before it starts afresh.
-REMEMBERED = 250_000
+#: Fragments that one worker remembers before it starts afresh. The commonest are soon back;
+#: remembering more saves little time and takes memory in every worker.
+REMEMBERED = 60_000
+#: Fragments that the tokenizer gets at a time, as its results are many times their size.
+AT_ONCE = 1000
 #: Bytes of text that are handled at a time.
 BLOCK_BYTES = 1 << 20
 ASCII_SPACE = b"\t\n\x0b\x0c\r "
@@ -108,8 +111,10 @@ class ForcedBoundaryEncoder:
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = [f for f in set().union(*cut) if f not in self.known]
-        coded = self.tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
-        self.known.update((f, np.array(e.ids, "<i4").tobytes()) for f, e in zip(new, coded, strict=True))
+        for i in range(0, len(new), AT_ONCE):
+            part = new[i:i + AT_ONCE]
+            coded = self.tokenizer.encode_batch_fast([f.decode() for f in part], add_special_tokens=False)
+            self.known.update((f, np.array(e.ids, "<i4").tobytes()) for f, e in zip(part, coded, strict=True))
         return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
@@ -163,18 +168,15 @@ def decode_ids(coded: DataFrame, tokenizer: str, ids_col: str = "ids",
 
     A null or empty list gives an empty text.
     """
-    @F.pandas_udf("string")
-    def text(lists):
-        import pandas as pd
-
+    @F.arrow_udf("string")
+    def text(lists: pa.Array) -> pa.Array:
         encoder = _encoder(tokenizer)
-        lists = [np.zeros(0, np.int32) if x is None else x for x in lists]
-        out, step = [], 64
+        out, step = [pa.array([], pa.string())], 64
         for i in range(0, len(lists), step):
-            part = lists[i:i + step]
-            offsets = np.cumsum([0, *map(len, part)])
-            out += encoder.decode(np.concatenate(part), offsets)
-        return pd.Series(out, dtype=object)
+            part = lists.slice(i, step)
+            offsets = np.cumsum([0, *part.value_lengths().fill_null(0).to_numpy()])
+            out.append(pa.array(encoder.decode(part.flatten().to_numpy(), offsets), pa.string()))
+        return pa.concat_arrays(out)
 
     return coded.withColumn(text_col, text(ids_col))
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -47,3 +49,17 @@ def test_corpus_tokens_come_with_the_digest_of_their_text(spark):
     rows = corpus_pipeline.tokenize(spark, docs, "").collect()
     assert {r["doc_id"]: r["decoded_sha256"] for r in rows} == {
         i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
+
+
+def test_a_worker_remembers_few_fragments(path):
+    encoder = bpe.ForcedBoundaryEncoder(path)
+    words = map("".join, itertools.product("aent", repeat=9))       # made up; no certain cut within
+    for _ in range(5):
+        text = " ".join(itertools.islice(words, 40_000))
+        assert encoder.decode(*one_list(encoder.encode([text])[0])) == [text]
+    assert len(encoder.known) <= 110_000
+
+
+def one_list(coded):
+    ids = np.frombuffer(coded, "<i4")
+    return ids, np.array([0, len(ids)])
