@@ -76,7 +76,8 @@ class StreamLoader:
         self.checkpoint_dir, self.compact_after = checkpoint_dir, compact_after
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.write_run(int(batch_id), batch, "stream")
+        # A landed file may be one large row group, which one task reads; dealt out, many tasks parse its lines.
+        self.store.write_run(int(batch_id), batch.repartition("object_key", "line_no", "line"), "stream")
         if self.store.runs_since_snapshot() >= self.compact_after:
             self.store.compact()
 

@@ -119,3 +119,20 @@ def test_a_stream_caches_no_lines(spark, tmp_path, monkeypatch):
     read_landed(spark, data_dir("sf0.001")).write.parquet(f"{tmp_path}/landing")
     StreamLoader(spark, f"{tmp_path}/store", f"{tmp_path}/checkpoint", WatchedStore).drain(landing_stream(spark, f"{tmp_path}/landing"))
     assert WatchedStore.cached == [before]
+
+
+def test_lines_of_one_landed_file_are_dealt_out(spark, tmp_path):
+    parts = []
+
+    class CountingStore(RunStore):
+        def write_run(self, run, lines, loader, ledger=None):
+            parts.append(lines.select(F.spark_partition_id()).distinct().count())
+            return super().write_run(run, lines, loader, ledger)
+
+    read_landed(spark, data_dir("sf0.001")).coalesce(1).write.parquet(f"{tmp_path}/landing")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")       # small partitions would be put together
+    try:
+        StreamLoader(spark, f"{tmp_path}/store", f"{tmp_path}/checkpoint", CountingStore).drain(landing_stream(spark, f"{tmp_path}/landing"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert parts == [8]
