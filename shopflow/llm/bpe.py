@@ -21,9 +21,8 @@ from tokenizers import Tokenizer
 
 from shopflow.sources.tables import read_table
 
-#: Fragments that one worker remembers before it starts afresh. The commonest are soon back;
-#: remembering more saves little time and takes memory in every worker.
-REMEMBERED = 60_000
+#: Fragments that one worker remembers before it starts afresh: more take memory, fewer take time.
+REMEMBERED = 150_000
 #: Fragments that the tokenizer gets at a time, as its results are many times their size.
 AT_ONCE = 1000
 #: Bytes of text that are handled at a time.
